@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicflow.operators import analytics, audits, derive, documents, lifecycle
 from clinicflow.operators import dimensions as dims
 from clinicflow.operators import summaries
-from clinicflow.plans import kpi
+from clinicflow.plans import kpi, warehouse
 from clinicflow.plans.star import Star, build_star
+from clinicflow.session import scratch_path
 from clinicflow.sources.reader import Sources
 
 AS_OF = "2026-03-01"
@@ -170,3 +172,206 @@ def kpi_report(spark: SparkSession, base: str) -> DataFrame:
 
 def kpi_targets(spark: SparkSession, base: str) -> DataFrame:
     return kpi.kpi_targets(kpi_report(spark, base))
+
+
+# ---- audits -----------------------------------------------------------------
+
+def _tables(spark: SparkSession, base: str) -> dict:
+    return raw_sources(spark, base).as_dict()
+
+
+def audit_required(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_required(_tables(spark, base))
+
+
+def audit_unique(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_unique(_tables(spark, base))
+
+
+def audit_references(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_references(_tables(spark, base))
+
+
+def audit_checks(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_checks(_tables(spark, base))
+
+
+def audit_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_sizes(_tables(spark, base))
+
+
+def row_counts(spark: SparkSession, base: str) -> DataFrame:
+    return audits.row_counts(_tables(spark, base))
+
+
+def purge_appointments(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.purge_appointments(spark, raw_sources(spark, base), scratch_path(spark, "purge"))
+
+
+# ---- derived records ----------------------------------------------------------
+
+def enrol_patients(spark: SparkSession, base: str) -> DataFrame:
+    s = sources(spark, base)
+    return derive.enrol_patients(s.patients, s.patient_insurance, s.insurance_plans, start=AS_OF)
+
+
+def expand_schedules(spark: SparkSession, base: str) -> DataFrame:
+    return derive.expand_schedules(sources(spark, base).providers)
+
+
+def derive_status_events(spark: SparkSession, base: str) -> DataFrame:
+    return derive.derive_status_events(raw_sources(spark, base).appointments)
+
+
+def derive_visits(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return derive.derive_visits(s.appointments, s.visits, AS_OF)
+
+
+def attach_visit_lines(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return derive.attach_visit_lines(s.visits, s.visit_services, s.services)
+
+
+def derive_claims(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return derive.derive_claims(s.bills, s.patient_insurance)
+
+
+def claim_approval_rate(spark: SparkSession, base: str) -> DataFrame:
+    return derive.claim_approval_rate(derive_claims(spark, base))
+
+
+# ---- appointment feed -----------------------------------------------------------
+
+def current_appointments(spark: SparkSession, base: str) -> DataFrame:
+    return lifecycle.current_appointments(raw_sources(spark, base).appointments)
+
+
+def invalid_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return lifecycle.invalid_transitions(raw_sources(spark, base).appointments)
+
+
+def overlapping_appointments(spark: SparkSession, base: str) -> DataFrame:
+    return lifecycle.overlapping_appointments(raw_sources(spark, base).appointments)
+
+
+# ---- documents --------------------------------------------------------------------
+
+def completed_visit_documents(spark: SparkSession, base: str) -> DataFrame:
+    return documents.completed_visit_documents(raw_sources(spark, base).visit_documents)
+
+
+def document_services(spark: SparkSession, base: str) -> DataFrame:
+    return documents.document_services(raw_sources(spark, base).visit_documents)
+
+
+def document_search(spark: SparkSession, base: str) -> DataFrame:
+    return documents.document_search(raw_sources(spark, base).visit_documents)
+
+
+def documents_with_bills(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return documents.documents_with_bills(s.visit_documents, s.bills)
+
+
+def document_vitals(spark: SparkSession, base: str) -> DataFrame:
+    return documents.document_vitals(raw_sources(spark, base).visit_documents)
+
+
+def document_medications(spark: SparkSession, base: str) -> DataFrame:
+    return documents.document_medications(raw_sources(spark, base).visit_documents)
+
+
+# ---- analytics --------------------------------------------------------------------
+
+def collected_revenue(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.collected_revenue(s.bills, s.visits)
+
+
+def patient_cost_share(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.patient_cost_share(raw_sources(spark, base).bills)
+
+
+def follow_up_days(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.follow_up_days(raw_sources(spark, base).visits)
+
+
+def revenue_by_specialty(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.revenue_by_specialty(s.bills, s.visits, s.providers, s.specialties)
+
+
+def patients_by_location(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.patients_by_location(s.appointments, s.providers)
+
+
+def provider_utilization(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.provider_utilization(s.appointments, s.providers, MONTH)
+
+
+def orphaned_appointments(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.orphaned_appointments(s.appointments, s.visits)
+
+
+def diagnosis_completeness(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.diagnosis_completeness(s.visits, s.visit_diagnoses)
+
+
+def reconcile_bills(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.reconcile_bills(s.bills, s.visit_services)
+
+
+def enriched_visits(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.enriched_visits(s.visits, s.bills, s.visit_services, s.visit_diagnoses, s.services, s.appointments)
+
+
+def enriched_appointments(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.enriched_appointments(s.appointments, s.visits, s.services)
+
+
+def patient_monthly_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    s = sources(spark, base)
+    return analytics.patient_monthly_snapshot(s.appointments, s.visits, s.bills, s.patients)
+
+
+def approx_monthly_unique_patients(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_monthly_unique_patients(raw_sources(spark, base).appointments)
+
+
+def approx_visit_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return analytics.approx_visit_duration_quantiles(s.visits, s.providers, s.specialties)
+
+
+def ingest_documents(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.ingest_documents(spark, raw_sources(spark, base), scratch_path(spark, "documents"))
+
+
+# ---- stored runs ------------------------------------------------------------------
+
+def load_warehouse_full(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    return warehouse.load_warehouse(spark, sources(spark, base), root, "FULL", AS_OF)
+
+
+def refresh_summaries(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    warehouse.load_warehouse(spark, sources(spark, base), root, "FULL", AS_OF)
+    return warehouse.refresh_summaries(spark, root)
+
+
+def ingest_sources(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.ingest_sources(spark, base, scratch_path(spark, "sources"))
+
+
+def audit_sources(spark: SparkSession, base: str) -> DataFrame:
+    return warehouse.audit_sources(spark, raw_sources(spark, base), scratch_path(spark, "audit"))
