@@ -64,11 +64,11 @@ def year_month(d: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970 of a zoneless timestamp, truncated to the second.
 
-    Uses a zoneless difference, so the session time zone and daylight saving
-    never shift it.
+    Built from the calendar fields of the value itself, so the session time
+    zone and daylight saving never shift it.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
-    return F.floor(micros / F.lit(1_000_000)).cast(LongType())
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH.date())).cast(LongType())
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts)).cast(LongType())
 
 
 def minutes_between(start: Column, end: Column) -> Column:

@@ -375,3 +375,38 @@ def ingest_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_sources(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.audit_sources(spark, raw_sources(spark, base), scratch_path(spark, "audit"))
+
+
+# ---- streams ----------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = scratch_path(spark, label)
+    return f"{root}/out", f"{root}/progress"
+
+
+def appointment_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.streaming import appointment_feed
+
+    out, progress = _stream_folders(spark, "appointment-feed")
+    feed = appointment_feed.read_feed(spark, base, "appointments.parquet")
+    appointment_feed.maintain_current(feed, out, progress).awaitTermination()
+    return appointment_feed.read_current(spark, out)
+
+
+def daily_appointment_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.streaming import appointment_feed
+
+    out, progress = _stream_folders(spark, "daily-counts")
+    feed = appointment_feed.read_feed(spark, base, "appointments.parquet")
+    appointment_feed.maintain_daily_counts(feed, out, progress).awaitTermination()
+    return appointment_feed.read_daily_counts(spark, out)
+
+
+def document_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.streaming import document_ingest
+
+    out, progress = _stream_folders(spark, "document-stream")
+    s = raw_sources(spark, base)
+    stream = document_ingest.read_documents(spark, base, "visit_documents.parquet")
+    document_ingest.validate_documents(stream, s.visits, s.patients, s.providers, out, progress).awaitTermination()
+    return document_ingest.read_verdicts(spark, out)
