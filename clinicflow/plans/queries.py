@@ -410,3 +410,18 @@ def document_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     stream = document_ingest.read_documents(spark, base, "visit_documents.parquet")
     document_ingest.validate_documents(stream, s.visits, s.patients, s.providers, out, progress).awaitTermination()
     return document_ingest.read_verdicts(spark, out)
+
+
+# ---- record linkage and risk --------------------------------------------------------
+
+def duplicate_patient_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.operators import clusters
+
+    return clusters.duplicate_patient_clusters(raw_sources(spark, base).patients)
+
+
+def noshow_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.operators import risk_model
+
+    s = raw_sources(spark, base)
+    return risk_model.noshow_risk_scores(s.appointments, s.patients, s.providers)
