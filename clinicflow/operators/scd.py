@@ -63,13 +63,11 @@ def scd2(
     )
     marked = existing.join(changed, key, "left")
     closing = F.coalesce(F.col("_changed"), F.lit(False)) & (F.col("current_flag") == "Y")
-    updated = (
-        marked.withColumn("current_flag", F.when(closing, F.lit("N")).otherwise(F.col("current_flag")))
-        .withColumn(
-            "effective_to",
-            F.when(closing, F.lit(as_of - dt.timedelta(days=1))).otherwise(F.col("effective_to")),
-        )
-        .select(*out_cols)
+    closed_to = F.when(closing, F.lit(as_of - dt.timedelta(days=1))).otherwise(F.col("effective_to"))
+    flag = F.when(closing, F.lit("N")).otherwise(F.col("current_flag"))
+    updated = marked.select(
+        *[flag.alias(c) if c == "current_flag" else closed_to.alias(c) if c == "effective_to" else F.col(c)
+          for c in out_cols]
     )
     still_current = updated.where(F.col("current_flag") == "Y").select(natural_key)
     fresh = opened.join(still_current, natural_key, "left_anti")
@@ -102,3 +100,59 @@ def scd1(
     fresh = src.join(keys, natural_key, "left_anti")
     inserted = assign_keys(fresh, [natural_key], key, base=max_key(existing, key)).select(*out_cols)
     return overwritten.unionByName(untouched).unionByName(inserted), inserted
+
+
+VERSIONED_CATALOGUE_COLUMNS = [
+    "service_version_key", "service_id", "standard_price", "row_version",
+    "current_flag", "effective_from", "effective_to",
+]
+
+
+def versioned_catalogue(services: DataFrame, existing: DataFrame | None, as_of: str | dt.date) -> DataFrame:
+    """Type-2 history of service prices with a per-service ``row_version``.
+
+    A new version opens whenever ``standard_price`` changes (NULL-safely);
+    keys continue across loads in ascending service id.
+    """
+    source = services.select("service_id", "standard_price")
+    if existing is None:
+        source = source.withColumn("row_version", F.lit(1))
+    else:
+        versions = existing.groupBy("service_id").agg(F.max("row_version").alias("_last"))
+        source = source.join(versions, "service_id", "left").select(
+            "service_id", "standard_price", (F.coalesce(F.col("_last"), F.lit(0)) + 1).alias("row_version")
+        )
+    source = source.withColumn("row_version", F.col("row_version").cast("int"))
+    dim, _ = scd2(source, existing, "service_id", ["standard_price"], "service_version_key", as_of,
+                  ["service_id", "standard_price", "row_version"])
+    return dim.select(*VERSIONED_CATALOGUE_COLUMNS)
+
+
+def version_at(
+    facts: DataFrame,
+    dim: DataFrame,
+    natural_key: str,
+    date_col: str,
+    key: str,
+    attributes: list[str],
+) -> DataFrame:
+    """Attach the dimension version valid on each fact's date.
+
+    Joins on the natural key plus ``effective_from <= date <= effective_to``
+    (an empty range matches nothing); facts without a valid version keep NULL
+    key and attributes.  The equi-key keeps this a hash or sort-merge join,
+    never a nested loop.
+    """
+    versions = dim.select(
+        F.col(natural_key).alias("_nk"), F.col("effective_from").alias("_from"),
+        F.col("effective_to").alias("_to"), F.col(key).alias("_key"),
+        *[F.col(a).alias(f"_a_{a}") for a in attributes],
+    )
+    cond = (
+        (F.col(natural_key) == F.col("_nk"))
+        & (F.col("_from") <= F.col(date_col)) & (F.col(date_col) <= F.col("_to"))
+    )
+    joined = facts.join(versions, cond, "left")
+    return joined.select(
+        *facts.columns, F.col("_key").alias(key), *[F.col(f"_a_{a}").alias(a) for a in attributes]
+    )
