@@ -395,3 +395,87 @@ def approx_visit_duration_quantiles(
         F.col("_q")[0].cast("double").alias("p50_minutes"),
         F.col("_q")[1].cast("double").alias("p90_minutes"),
     )
+
+
+# Reference SQL (DuckDB) over the source extracts.  Ratios are rounded in
+# integers: for n >= 0 and d > 0, (200 * n + d) // (2 * d) is n / d in
+# hundredths, rounded half away from zero.
+_LATEST_APPOINTMENTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY appointment_id
+                                 ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST,
+                                          status DESC NULLS LAST) AS rn
+    FROM appointments) WHERE rn = 1)
+"""
+
+ORPHANED_APPOINTMENTS_SQL = _LATEST_APPOINTMENTS_SQL + """
+, done AS (
+  SELECT l.appointment_id,
+         EXISTS (SELECT 1 FROM visits v WHERE v.appointment_id = l.appointment_id) AS visited
+  FROM latest l WHERE upper(trim(l.status)) = 'COMPLETED')
+SELECT count(*)::BIGINT AS completed_appointments,
+       count(*) FILTER (WHERE NOT visited)::BIGINT AS without_visit,
+       CASE WHEN count(*) > 0
+            THEN ((20000 * count(*) FILTER (WHERE NOT visited) + count(*)) // (2 * count(*)))::DECIMAL(20,0) * 0.01
+            ELSE 0 END::DECIMAL(20,2) AS orphaned_rate
+FROM done
+"""
+
+FOLLOW_UP_DAYS_SQL = """
+SELECT strftime(visit_date, '%Y-%m') AS year_month,
+       count(*)::BIGINT AS visits,
+       count(follow_up_days)::BIGINT AS with_follow_up,
+       CASE WHEN count(follow_up_days) > 0
+            THEN ((200 * sum(follow_up_days) + count(follow_up_days)) // (2 * count(follow_up_days)))::DECIMAL(20,0) * 0.01
+       END::DECIMAL(20,2) AS avg_follow_up_days
+FROM visits GROUP BY 1
+"""
+
+COLLECTED_REVENUE_SQL = """
+WITH money AS (
+  SELECT strftime(bill_date, '%Y-%m') AS year_month,
+         sum(total_amount) FILTER (WHERE upper(trim(bill_status)) IN ('PAID','PARTIAL')) AS collected
+  FROM bills GROUP BY 1),
+done AS (
+  SELECT strftime(visit_date, '%Y-%m') AS year_month,
+         count(*) FILTER (WHERE upper(trim(visit_status)) = 'COMPLETED') AS completed
+  FROM visits GROUP BY 1),
+months AS (SELECT year_month FROM money UNION SELECT year_month FROM done)
+SELECT m.year_month,
+       coalesce(money.collected, 0)::DECIMAL(20,2) AS collected_revenue,
+       coalesce(done.completed, 0)::BIGINT AS completed_visits,
+       CASE WHEN coalesce(done.completed, 0) > 0 THEN
+         (sign(coalesce(money.collected, 0)) *
+          ((200 * abs(coalesce(money.collected, 0) * 100)::HUGEINT + done.completed * 100)
+           // (2 * done.completed * 100)))::DECIMAL(20,0) * 0.01
+       ELSE 0 END::DECIMAL(20,2) AS revenue_per_visit
+FROM months m LEFT JOIN money USING (year_month) LEFT JOIN done USING (year_month)
+"""
+
+REVENUE_BY_SPECIALTY_SQL = """
+SELECT strftime(b.bill_date, '%Y-%m') AS year_month, upper(s.specialty_code) AS specialty_code,
+       count(*)::BIGINT AS bills, coalesce(sum(b.total_amount), 0)::DECIMAL(20,2) AS total_revenue
+FROM bills b
+LEFT JOIN (SELECT v.visit_id, s.specialty_code FROM visits v
+           JOIN providers p ON p.provider_id = v.provider_id
+           JOIN specialties s ON s.specialty_id = p.specialty_id) s ON s.visit_id = b.visit_id
+GROUP BY 1, 2
+"""
+
+ENRICHED_APPOINTMENTS_SQL = _LATEST_APPOINTMENTS_SQL + """
+, first_visit AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY visit_id) AS vn
+                 FROM visits WHERE appointment_id IS NOT NULL) WHERE vn = 1)
+SELECT l.appointment_id,
+       (sign(epoch(date_trunc('second', l.end_time)) - epoch(date_trunc('second', l.start_time)))
+        * floor((abs(epoch(date_trunc('second', l.end_time)) - epoch(date_trunc('second', l.start_time))) + 30) / 60)
+       )::BIGINT AS booked_minutes,
+       f.visit_id,
+       (sign(epoch(date_trunc('second', f.check_out_time)) - epoch(date_trunc('second', f.check_in_time)))
+        * floor((abs(epoch(date_trunc('second', f.check_out_time)) - epoch(date_trunc('second', f.check_in_time))) + 30) / 60)
+       )::BIGINT AS actual_minutes,
+       s.standard_price AS list_price
+FROM latest l LEFT JOIN first_visit f ON f.appointment_id = l.appointment_id
+LEFT JOIN services s ON s.service_id = l.service_id
+"""

@@ -126,3 +126,61 @@ def overlapping_appointments(appointments: DataFrame) -> DataFrame:
         ),
     )
     return per_provider.where(F.col("overlapping_pairs") > 0)
+
+
+# Reference SQL (DuckDB) over the source extracts.  The overlap check is the
+# brute-force self-join, fine for checking small tables.
+OVERLAPPING_APPOINTMENTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY appointment_id
+                                 ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST,
+                                          status DESC NULLS LAST) AS rn
+    FROM appointments) WHERE rn = 1),
+live AS (
+  SELECT appointment_id, provider_id, start_time, end_time FROM latest
+  WHERE upper(trim(status)) IS DISTINCT FROM 'CANCELLED' AND end_time > start_time),
+pairs AS (
+  SELECT a.provider_id, a.appointment_id AS a_id, b.appointment_id AS b_id
+  FROM live a JOIN live b ON a.provider_id = b.provider_id AND a.appointment_id < b.appointment_id
+   AND a.start_time < b.end_time AND b.start_time < a.end_time)
+SELECT provider_id, count(*)::BIGINT AS overlapping_pairs,
+       (SELECT count(DISTINCT x) FROM (SELECT a_id AS x FROM pairs p2 WHERE p2.provider_id = pairs.provider_id
+                                       UNION ALL
+                                       SELECT b_id FROM pairs p3 WHERE p3.provider_id = pairs.provider_id))::BIGINT
+         AS appointments_involved
+FROM pairs GROUP BY provider_id
+"""
+
+CURRENT_APPOINTMENTS_SQL = """
+SELECT appointment_id, patient_id, provider_id, service_id, appointment_date, start_time, end_time, status,
+       reason_for_visit, notes, created_date, updated_date
+FROM (SELECT DISTINCT * FROM appointments)
+QUALIFY row_number() OVER (PARTITION BY appointment_id
+                           ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST,
+                                    status DESC NULLS LAST, patient_id DESC NULLS LAST,
+                                    provider_id DESC NULLS LAST, service_id DESC NULLS LAST,
+                                    appointment_date DESC NULLS LAST, start_time DESC NULLS LAST,
+                                    end_time DESC NULLS LAST, reason_for_visit DESC NULLS LAST,
+                                    notes DESC NULLS LAST) = 1
+"""
+
+INVALID_TRANSITIONS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT appointment_id, patient_id, provider_id, service_id, appointment_date, start_time, end_time,
+         status AS raw_status, reason_for_visit, notes, created_date, updated_date
+  FROM appointments),
+steps AS (
+  SELECT appointment_id, upper(trim(raw_status)) AS to_status, updated_date AS changed_at,
+         lag(upper(trim(raw_status))) OVER w AS from_status, row_number() OVER w AS pos
+  FROM versions
+  WINDOW w AS (PARTITION BY appointment_id ORDER BY updated_date ASC NULLS FIRST,
+                                                   upper(trim(raw_status)) ASC NULLS FIRST))
+SELECT appointment_id, from_status, to_status, changed_at FROM steps
+WHERE pos > 1 AND from_status IS DISTINCT FROM to_status
+  AND NOT coalesce(
+    from_status IN ('SCHEDULED','CONFIRMED','CHECKED_IN','COMPLETED','CANCELLED','NO_SHOW')
+    AND to_status IN ('SCHEDULED','CONFIRMED','CHECKED_IN','COMPLETED','CANCELLED','NO_SHOW')
+    AND ((from_status, to_status) IN (('SCHEDULED','CONFIRMED'), ('CONFIRMED','CHECKED_IN'), ('CHECKED_IN','COMPLETED'))
+         OR to_status IN ('CANCELLED','NO_SHOW')), FALSE)
+"""

@@ -312,3 +312,61 @@ def kpi_targets(report: DataFrame) -> DataFrame:
         F.col("value") < F.col("target")
     )
     return exploded.withColumn("met", met)
+
+
+# Reference SQL (DuckDB) over the source extracts for the defaults above
+# (first load as of 2026-03-01, December 2025, all specialties).  A first
+# load keeps each appointment's newest version with a known status, patient,
+# provider (of a known specialty) and service.
+_FIRST_LOAD_APPOINTMENTS_SQL = """
+WITH ranked AS (
+  SELECT *, upper(trim(status)) AS st,
+         row_number() OVER (PARTITION BY appointment_id
+                            ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST,
+                                     upper(trim(status)) DESC NULLS LAST) AS rn
+  FROM appointments),
+facts AS (
+  SELECT * FROM ranked r
+  WHERE rn = 1
+    AND st IN ('SCHEDULED','CONFIRMED','CHECKED_IN','COMPLETED','CANCELLED','NO_SHOW')
+    AND EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = r.patient_id)
+    AND EXISTS (SELECT 1 FROM providers v JOIN specialties s ON s.specialty_id = v.specialty_id
+                WHERE v.provider_id = r.provider_id)
+    AND EXISTS (SELECT 1 FROM services x WHERE x.service_id = r.service_id))
+"""
+
+APPOINTMENT_VOLUME_SQL = _FIRST_LOAD_APPOINTMENTS_SQL + """
+SELECT '2025-12' AS report_month, 'ALL' AS segment,
+       count(*)::BIGINT AS total_appointments,
+       count(*) FILTER (WHERE st = 'COMPLETED')::BIGINT AS completed,
+       count(*) FILTER (WHERE st = 'CANCELLED')::BIGINT AS cancelled,
+       count(*) FILTER (WHERE st = 'NO_SHOW')::BIGINT AS no_shows
+FROM facts WHERE strftime(appointment_date, '%Y-%m') = '2025-12'
+"""
+
+BILLING_TOTALS_SQL = """
+SELECT '2025-12' AS report_month, 'ALL' AS segment,
+       coalesce(sum(total_amount), 0)::DECIMAL(20,2) AS total_billed,
+       coalesce(sum(insurance_covered), 0)::DECIMAL(20,2) AS total_covered,
+       coalesce(sum(patient_responsibility), 0)::DECIMAL(20,2) AS total_responsibility
+FROM bills b
+WHERE strftime(bill_date, '%Y-%m') = '2025-12'
+  AND EXISTS (SELECT 1 FROM patients p WHERE p.patient_id = b.patient_id)
+"""
+
+ORPHAN_BILLS_SQL = """
+SELECT count(*)::BIGINT AS orphan_bills FROM bills b
+WHERE b.visit_id IS NULL OR NOT EXISTS (SELECT 1 FROM visits v WHERE v.visit_id = b.visit_id)
+"""
+
+UNDIAGNOSED_VISITS_SQL = """
+SELECT count(*)::BIGINT AS undiagnosed_visits FROM visits v
+WHERE NOT EXISTS (SELECT 1 FROM visit_diagnoses d WHERE d.visit_id = v.visit_id)
+"""
+
+DORMANT_PATIENTS_SQL = """
+SELECT count(*)::BIGINT AS dormant_patients FROM patients p
+WHERE upper(trim(p.is_active)) = 'Y'
+  AND NOT EXISTS (SELECT 1 FROM appointments a
+                  WHERE a.patient_id = p.patient_id AND a.appointment_date >= DATE '2025-03-01')
+"""

@@ -1,9 +1,27 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 The statements read the source extracts registered as views under their
-table names.  Tests compare the Spark queries with them.
+table names, and use the queries' default parameters.  Each statement is
+defined beside the code of its query; this module only collects them.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from clinicflow.operators import analytics, lifecycle
+from clinicflow.plans import kpi
+
+ORACLE_SQL: dict[str, str] = {
+    "appointment_volume": kpi.APPOINTMENT_VOLUME_SQL,
+    "billing_totals": kpi.BILLING_TOTALS_SQL,
+    "orphan_bills": kpi.ORPHAN_BILLS_SQL,
+    "undiagnosed_visits": kpi.UNDIAGNOSED_VISITS_SQL,
+    "dormant_patients": kpi.DORMANT_PATIENTS_SQL,
+    "orphaned_appointments": analytics.ORPHANED_APPOINTMENTS_SQL,
+    "follow_up_days": analytics.FOLLOW_UP_DAYS_SQL,
+    "collected_revenue": analytics.COLLECTED_REVENUE_SQL,
+    "revenue_by_specialty": analytics.REVENUE_BY_SPECIALTY_SQL,
+    "enriched_appointments": analytics.ENRICHED_APPOINTMENTS_SQL,
+    "overlapping_appointments": lifecycle.OVERLAPPING_APPOINTMENTS_SQL,
+    "current_appointments": lifecycle.CURRENT_APPOINTMENTS_SQL,
+    "invalid_transitions": lifecycle.INVALID_TRANSITIONS_SQL,
+}
