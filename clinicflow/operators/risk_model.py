@@ -122,6 +122,9 @@ def noshow_risk_scores(
         rates = _rate(train, key, prior)
         train = train.join(rates, key, "left").withColumn(name, F.coalesce(F.col(f"{key}_rate_v"), F.lit(prior)))
         score = score.join(rates, key, "left").withColumn(name, F.coalesce(F.col(f"{key}_rate_v"), F.lit(prior)))
+    # Rows missing a booking stamp or time get neutral zeros rather than NaN.
+    train = train.fillna(0.0, subset=FEATURES)
+    score = score.fillna(0.0, subset=FEATURES)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     learner = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01)
     model = Pipeline(stages=[assembler, learner]).fit(train)

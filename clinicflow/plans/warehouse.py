@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_date
@@ -157,10 +157,9 @@ def load_warehouse(
     dim_provider = replace(6, "dim_provider", dims.dim_provider(s.providers, s.specialties, before, as_of)[0], before)
 
     def add_facts(step: int, table: str, rows: DataFrame) -> DataFrame:
-        seen = Observation(f"{table}_{step}")
-        observed = rows.observe(seen, F.count(F.lit(1)).alias("n"))
-        stored = store.write_version(table, observed) if full else store.append(table, observed)
-        audit.append((step, table, int(seen.get["n"])))
+        old_rows = 0 if full else _count(store.read(table))
+        stored = store.write_version(table, rows) if full else store.append(table, rows)
+        audit.append((step, table, stored.count() - old_rows))
         return stored
 
     fact_appointments = add_facts(7, "fact_appointments", facts.fact_appointments(
@@ -200,10 +199,9 @@ def ingest_sources(spark: SparkSession, raw_base: str, root: str) -> DataFrame:
     rows = []
     for name in SOURCE_TABLES:
         check_schema(spark, raw_base, name)
-        seen = Observation(f"read_{name}")
-        cleaned = read_source(spark, raw_base, name, clean=True).observe(seen, F.count(F.lit(1)).alias("n"))
-        written = store.write_version(name, cleaned).count()
-        rows.append((name, int(seen.get["n"]), written))
+        rows_read = read_source(spark, raw_base, name).count()
+        written = store.write_version(name, read_source(spark, raw_base, name, clean=True)).count()
+        rows.append((name, rows_read, written))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
