@@ -71,7 +71,21 @@ def overlapping_appointments(appointments: DataFrame) -> DataFrame:
     totals, so a provider with a huge share of bookings is still split across
     many tasks.
     """
-    live = latest_appointments(appointments).where(
+    scored = overlap_scores(latest_appointments(appointments))
+    per_provider = scored.groupBy("provider_id").agg(
+        F.sum("_earlier_overlaps").cast("bigint").alias("overlapping_pairs"),
+        F.count(F.when((F.col("_earlier_overlaps") > 0) | F.coalesce(F.col("_later"), F.lit(False)), 1)).alias(
+            "appointments_involved"
+        ),
+    )
+    return per_provider.where(F.col("overlapping_pairs") > 0)
+
+
+def overlap_scores(latest: DataFrame) -> DataFrame:
+    """Per live appointment: how many earlier intervals of its provider it
+    overlaps (``_earlier_overlaps``) and whether a later one overlaps it
+    (``_later``); see :func:`overlapping_appointments`."""
+    live = latest.where(
         ~norm_code(F.col("status")).eqNullSafe(F.lit("CANCELLED"))
         & (F.col("end_time") > F.col("start_time"))
         & F.col("provider_id").isNotNull()
@@ -119,13 +133,7 @@ def overlapping_appointments(appointments: DataFrame) -> DataFrame:
         ),
         (F.coalesce(F.col("_next_start_in_day"), F.col("_next_day_start")) < F.col("end_time")).alias("_later"),
     )
-    per_provider = scored.groupBy("provider_id").agg(
-        F.sum("_earlier_overlaps").cast("bigint").alias("overlapping_pairs"),
-        F.count(F.when((F.col("_earlier_overlaps") > 0) | F.coalesce(F.col("_later"), F.lit(False)), 1)).alias(
-            "appointments_involved"
-        ),
-    )
-    return per_provider.where(F.col("overlapping_pairs") > 0)
+    return scored
 
 
 # Reference SQL (DuckDB) over the source extracts.  The overlap check is the

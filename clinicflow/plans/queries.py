@@ -425,3 +425,12 @@ def noshow_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
     s = raw_sources(spark, base)
     return risk_model.noshow_risk_scores(s.appointments, s.patients, s.providers)
+
+
+def audit_business_rules(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.operators import business_rules
+
+    s = raw_sources(spark, base)
+    return business_rules.audit_business_rules(
+        s.providers, s.appointments, s.visits, s.visit_services, s.visit_diagnoses, s.patient_insurance,
+        s.patients, s.specialties, AS_OF)
