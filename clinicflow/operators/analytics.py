@@ -479,3 +479,22 @@ SELECT l.appointment_id,
 FROM latest l LEFT JOIN first_visit f ON f.appointment_id = l.appointment_id
 LEFT JOIN services s ON s.service_id = l.service_id
 """
+
+DIAGNOSIS_COMPLETENESS_SQL = """
+WITH per_visit AS (
+  SELECT v.visit_id, upper(trim(v.visit_status)) = 'COMPLETED' AS done,
+         EXISTS (SELECT 1 FROM visit_diagnoses d WHERE d.visit_id = v.visit_id) AS any_dx,
+         EXISTS (SELECT 1 FROM visit_diagnoses d WHERE d.visit_id = v.visit_id
+                 AND upper(trim(d.is_primary)) = 'Y') AS primary_dx
+  FROM visits v),
+agg AS (
+  SELECT count(*) FILTER (WHERE done) AS c, count(*) FILTER (WHERE done AND NOT primary_dx) AS m,
+         count(*) AS n, count(*) FILTER (WHERE any_dx) AS a FROM per_visit)
+SELECT c::BIGINT AS completed_visits, m::BIGINT AS missing_primary,
+       CASE WHEN c > 0 THEN ((20000 * m + c) // (2 * c))::DECIMAL(20,0) * 0.01 ELSE 0 END::DECIMAL(20,2)
+         AS missing_primary_rate,
+       n::BIGINT AS visits,
+       CASE WHEN n > 0 THEN ((20000 * a + n) // (2 * n))::DECIMAL(20,0) * 0.01 ELSE 0 END::DECIMAL(20,2)
+         AS with_diagnosis_rate
+FROM agg
+"""

@@ -319,3 +319,20 @@ def purge_appointments(
     if status_history is not None:
         kept_history = status_history.join(purged, "appointment_id", "left_anti")
     return outcomes, kept, kept_history
+
+
+# Reference SQL (DuckDB) over the source extracts.
+ROW_COUNTS_SQL = """
+SELECT 'specialties' AS entity, count(*)::BIGINT AS n FROM specialties
+UNION ALL SELECT 'insurance_plans', count(*) FROM insurance_plans
+UNION ALL SELECT 'services', count(*) FROM services
+UNION ALL SELECT 'patients', count(*) FROM patients
+UNION ALL SELECT 'providers', count(*) FROM providers
+UNION ALL SELECT 'patient_insurance', count(*) FROM patient_insurance
+UNION ALL SELECT 'appointments', count(*) FROM appointments
+UNION ALL SELECT 'visits', count(*) FROM visits
+UNION ALL SELECT 'visit_services', count(*) FROM visit_services
+UNION ALL SELECT 'visit_diagnoses', count(*) FROM visit_diagnoses
+UNION ALL SELECT 'bills', count(*) FROM bills
+UNION ALL SELECT 'visit_documents', count(*) FROM visit_documents
+"""

@@ -174,3 +174,21 @@ def claim_approval_rate(claims: DataFrame) -> DataFrame:
         F.count(F.when(norm_code(F.col("claim_status")) == "PAID", 1)).alias("paid_claims"),
     )
     return agg.select("claims", "paid_claims", percent(F.col("paid_claims"), F.col("claims")).alias("approval_rate"))
+
+
+# Reference SQL (DuckDB) over the source extracts.
+DERIVE_STATUS_EVENTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY appointment_id
+                                 ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST,
+                                          status DESC NULLS LAST) AS rn
+    FROM appointments) WHERE rn = 1)
+SELECT appointment_id,
+       CASE upper(trim(status)) WHEN 'CHECKED_IN' THEN 'CONFIRMED' WHEN 'COMPLETED' THEN 'CHECKED_IN'
+            ELSE 'SCHEDULED' END AS old_status,
+       upper(trim(status)) AS new_status, updated_date AS changed_date,
+       NULL::VARCHAR AS changed_by, NULL::VARCHAR AS notes
+FROM latest
+WHERE upper(trim(status)) IN ('CONFIRMED','CHECKED_IN','COMPLETED','CANCELLED','NO_SHOW')
+"""

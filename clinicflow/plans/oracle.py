@@ -7,7 +7,7 @@ defined beside the code of its query; this module only collects them.
 
 from __future__ import annotations
 
-from clinicflow.operators import analytics, lifecycle
+from clinicflow.operators import analytics, audits, derive, lifecycle
 from clinicflow.plans import kpi
 
 ORACLE_SQL: dict[str, str] = {
@@ -24,4 +24,7 @@ ORACLE_SQL: dict[str, str] = {
     "overlapping_appointments": lifecycle.OVERLAPPING_APPOINTMENTS_SQL,
     "current_appointments": lifecycle.CURRENT_APPOINTMENTS_SQL,
     "invalid_transitions": lifecycle.INVALID_TRANSITIONS_SQL,
+    "diagnosis_completeness": analytics.DIAGNOSIS_COMPLETENESS_SQL,
+    "derive_status_events": derive.DERIVE_STATUS_EVENTS_SQL,
+    "row_counts": audits.ROW_COUNTS_SQL,
 }

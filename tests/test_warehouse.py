@@ -71,3 +71,12 @@ def test_report_equals_its_parts(spark, small):
     assert report["total_appointments"] == volume.total_appointments
     assert report["revenue_trend_pct"] == trend.revenue_trend_pct
     assert report["quality_verdict"] in ("GOOD", "ISSUES")
+
+
+def test_month_filters_prune_stored_partitions(spark, loaded):
+    root, s, _ = loaded
+    star = TableStore(spark, root).read_star()
+    plan = kpi.appointment_volume(star, "2025-12", "ALL")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2025-12" in plan
+    assert "ReadSchema: struct<is_completed:string,is_noshow:string,is_cancelled:string>" in plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
