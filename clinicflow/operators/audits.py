@@ -4,7 +4,7 @@ Parquet accepts no constraints, so each rule family returns its violations as
 ``(table_name, rule, row_key)`` instead of rejecting rows.  Each table is
 scanned once per family: every rule becomes an array element that is NULL
 when the row passes, and ``explode(array_compact(...))`` emits one row per
-broken rule.  Audits read tables as stored (no cleaning), since they judge
+broken rule.  Audits read tables as stored (no cleaning), since they check
 the extract itself.
 """
 
@@ -160,7 +160,7 @@ def audit_unique(tables: dict[str, DataFrame]) -> DataFrame:
     Keys are compared after trimming text (case-sensitive); a key with a NULL
     part never collides.  Duplicate key values are found by an aggregate
     (partial counts map-side) and joined back to name the rows.  Appointments
-    are judged at their latest version.
+    are checked at their latest version.
     """
     frames = []
     for table, df in tables.items():

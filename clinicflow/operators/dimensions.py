@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clinicflow.functions.columns import as_date, date_key, week_of_year_from_jan1
 from clinicflow.operators.keys import assign_keys, max_key
