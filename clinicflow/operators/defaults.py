@@ -58,7 +58,8 @@ def apply_defaults(df: DataFrame, table: str, as_of: str | dt.date) -> DataFrame
             continue
         dtype = schema[column].dataType
         if value is AS_OF:
-            literal = F.lit(dt.datetime.combine(day, dt.time())) if dtype.typeName() != "date" else F.lit(day)
+            # Text cast to a zoneless timestamp: midnight whatever the session time zone.
+            literal = F.lit(f"{day.isoformat()} 00:00:00") if dtype.typeName() != "date" else F.lit(day)
         else:
             literal = F.lit(value)
         out = out.withColumn(column, literal.cast(dtype))
