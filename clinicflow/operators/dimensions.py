@@ -225,3 +225,29 @@ def dim_provider(
     )
     return scd2(source, existing, "provider_id", ["is_active", "specialty_code", "license_number"],
                 "provider_key", as_of, DIM_PROVIDER_COLUMNS[1:9])
+
+
+# Reference SQL (DuckDB) over the source extracts: the calendar for whole
+# years of the data, and the service dimension from cleaned text.
+DIM_DATE_SQL = """
+WITH bounds AS (
+  SELECT make_date(year(min(d)), 1, 1) AS lo, make_date(year(max(d)), 12, 31) AS hi
+  FROM (SELECT appointment_date AS d FROM appointments UNION ALL SELECT bill_date FROM bills)),
+days AS (SELECT CAST(g.generate_series AS DATE) AS d FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) g)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS calendar_date,
+       year(d)::INTEGER AS year_number, quarter(d)::INTEGER AS quarter_number, month(d)::INTEGER AS month_number,
+       ((dayofyear(d) - 1) // 7 + 1)::INTEGER AS week_number, day(d)::INTEGER AS day_of_month,
+       (dayofweek(d) + 1)::INTEGER AS day_of_week,
+       rpad(upper(dayname(d)), 9, ' ') AS day_name, rpad(upper(monthname(d)), 9, ' ') AS month_name,
+       'Q' || quarter(d) || ' ' || year(d) AS quarter_name,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 'Y' ELSE 'N' END AS is_weekend, 'N' AS is_holiday
+FROM days
+"""
+
+DIM_SERVICE_SQL = """
+SELECT s.service_id AS service_key, s.service_id, nullif(trim(s.service_name), '') AS service_name,
+       nullif(trim(s.service_code), '') AS service_code, s.standard_price, s.duration_minutes,
+       upper(nullif(trim(p.specialty_code), '')) AS specialty_code,
+       upper(nullif(trim(s.is_active), '')) AS is_active
+FROM services s LEFT JOIN specialties p ON p.specialty_id = s.specialty_id
+"""

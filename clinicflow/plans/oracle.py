@@ -7,7 +7,7 @@ defined beside the code of its query; this module only collects them.
 
 from __future__ import annotations
 
-from clinicflow.operators import analytics, audits, derive, lifecycle
+from clinicflow.operators import analytics, audits, derive, dimensions, lifecycle
 from clinicflow.plans import kpi
 
 ORACLE_SQL: dict[str, str] = {
@@ -27,4 +27,6 @@ ORACLE_SQL: dict[str, str] = {
     "diagnosis_completeness": analytics.DIAGNOSIS_COMPLETENESS_SQL,
     "derive_status_events": derive.DERIVE_STATUS_EVENTS_SQL,
     "row_counts": audits.ROW_COUNTS_SQL,
+    "dim_date": dimensions.DIM_DATE_SQL,
+    "dim_service": dimensions.DIM_SERVICE_SQL,
 }
