@@ -227,3 +227,30 @@ def fact_bills_monthly(
     )
     keyed = assign_keys(shaped, ["year_month", "patient_id"], "bill_key", base=base)
     return keyed.select(*FACT_BILL_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the source extracts: the billing snapshot of a
+# first load (patient keys follow patient ids, plan keys follow plan ids).
+FACT_BILLS_MONTHLY_SQL = """
+WITH pk AS (SELECT patient_id, row_number() OVER (ORDER BY patient_id) AS patient_key FROM patients),
+ik AS (SELECT insurance_id, row_number() OVER (ORDER BY insurance_id) AS insurance_key FROM insurance_plans),
+prim AS (
+  SELECT patient_id, insurance_id FROM (
+    SELECT patient_id, insurance_id,
+           row_number() OVER (PARTITION BY patient_id ORDER BY effective_date DESC NULLS LAST, insurance_id ASC) AS rn
+    FROM patient_insurance WHERE upper(trim(is_primary)) = 'Y' AND insurance_id IS NOT NULL) WHERE rn = 1),
+monthly AS (
+  SELECT patient_id, strftime(bill_date, '%Y-%m') AS year_month, count(*) AS total_bills_count,
+         sum(total_amount) AS a, sum(insurance_covered) AS c, sum(patient_responsibility) AS r, sum(paid_amount) AS p,
+         count(*) FILTER (WHERE upper(trim(bill_status)) = 'PAID') AS np,
+         count(*) FILTER (WHERE upper(trim(bill_status)) = 'PARTIAL') AS npa,
+         count(*) FILTER (WHERE upper(trim(bill_status)) = 'PENDING') AS npe,
+         count(*) FILTER (WHERE upper(trim(bill_status)) = 'OVERDUE') AS no
+  FROM bills GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY m.year_month, m.patient_id)::BIGINT AS bill_key, m.year_month,
+       CAST(strftime(last_day(CAST(m.year_month || '-01' AS DATE)), '%Y%m%d') AS INTEGER) AS date_key,
+       pk.patient_key::BIGINT AS patient_key, coalesce(ik.insurance_key, -1)::BIGINT AS insurance_key,
+       m.total_bills_count::BIGINT, m.a::DECIMAL(20,2), m.c::DECIMAL(20,2), m.r::DECIMAL(20,2), m.p::DECIMAL(20,2),
+       m.np::BIGINT, m.npa::BIGINT, m.npe::BIGINT, m.no::BIGINT
+FROM monthly m JOIN pk USING (patient_id) LEFT JOIN prim USING (patient_id) LEFT JOIN ik USING (insurance_id)
+"""

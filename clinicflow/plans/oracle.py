@@ -7,7 +7,7 @@ defined beside the code of its query; this module only collects them.
 
 from __future__ import annotations
 
-from clinicflow.operators import analytics, audits, derive, dimensions, lifecycle
+from clinicflow.operators import analytics, audits, derive, dimensions, facts, lifecycle
 from clinicflow.plans import kpi
 
 ORACLE_SQL: dict[str, str] = {
@@ -29,4 +29,5 @@ ORACLE_SQL: dict[str, str] = {
     "row_counts": audits.ROW_COUNTS_SQL,
     "dim_date": dimensions.DIM_DATE_SQL,
     "dim_service": dimensions.DIM_SERVICE_SQL,
+    "fact_bills_monthly": facts.FACT_BILLS_MONTHLY_SQL,
 }
