@@ -29,9 +29,9 @@ from clinicflow.llm.word_hashes import WORD_BASE, mix, text_buffer
 
 PIECE = 32
 PLACE_BITS = np.uint64(30)
-SLICE_BYTES = 8 << 20
-BUCKET_ANCHORS = 2_000_000
-BUCKET_CONTEXTS = 100_000
+SLICE_BYTES = 2 << 20
+BUCKET_ANCHORS = 500_000
+BUCKET_CONTEXTS = 50_000
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -168,9 +168,10 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     if a == b:
                         continue
-                    near = padded[place[a:b, None] + np.arange(context)]
-                    at = np.arange(context) - reach + place[a:b, None]
-                    near[(at < first[a:b, None]) | (at >= last[a:b, None] + length)] = 0  # packs better
+                    near = np.lib.stride_tricks.sliding_window_view(padded, context)[place[a:b]]
+                    at, low = np.arange(context, dtype=np.int16), (first[a:b] - place[a:b] + reach).astype(np.int16)
+                    high = (last[a:b] - place[a:b] + reach + length).astype(np.int16)
+                    near[(at < low[:, None]) | (at >= high[:, None])] = 0  # packs better
                     facts = np.stack([
                         doc_ids[a:b], place[a:b] - starts[owner[a:b]], place[a:b] - last[a:b], place[a:b] - first[a:b]
                     ])
@@ -192,18 +193,11 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         later = np.zeros(len(strings), dtype=bool)
         later[order[1:]] = strings[order[1:]] == strings[order[:-1]]
         cells = owners[later]
-        new = np.flatnonzero(np.diff(cells, prepend=-2) != 1) if len(cells) else cells
-        ends = cells[np.append(new[1:], len(cells)) - 1] if len(cells) else cells
-        # A run of cells may pass from one anchor's last string to the next anchor's first.
-        out = []
-        for a, b in zip(cells[new], ends):
-            while a <= b:
-                row = a // len(offsets)
-                stop = min(b, (row + 1) * len(offsets) - 1)
-                start = place[row] - offsets[a % len(offsets)]
-                out.append((doc_ids[row], start, start + stop - a + 1))
-                a = stop + 1
-        return pd.DataFrame(out, columns=["doc_id", "start", "stop"], dtype="int64")
+        row, offset = cells // len(offsets), offsets[cells % len(offsets)]
+        start = place[row] - offset
+        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+        stop = start[np.append(new[1:], len(cells)) - 1] + 1 if len(cells) else start
+        return pd.DataFrame({"doc_id": doc_ids[row[new]], "start": start[new], "stop": stop})
 
     sent = docs.join(shared, "doc_id").mapInArrow(send, "bucket long, facts binary, near binary")
     return sent.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, stop long")
