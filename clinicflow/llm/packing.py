@@ -58,7 +58,7 @@ def _unpack(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.array([len(r) for r in rows], dtype=np.int64) // np.dtype(kind).itemsize
 
 
-def _terms(ids: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (term, document) pairs in that order, and how often each occurs."""
     n = max(1, len(lengths))
     keys = ids.astype(np.int64) * n + np.repeat(np.arange(len(lengths)), lengths)
@@ -74,9 +74,11 @@ def document_frequencies(encoded: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                terms, _, _ = _terms(*_unpack(batch.column(0).slice(at, 2000), kind), size)
-                total += np.bincount(terms, minlength=size)
+            for at in range(0, batch.num_rows, 256):
+                ids, lengths = _unpack(batch.column(0).slice(at, 256), kind)
+                present = np.zeros((len(lengths), size), dtype=bool)
+                present[np.repeat(np.arange(len(lengths)), lengths), ids] = True
+                total += np.count_nonzero(present, axis=0)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
 
@@ -94,7 +96,7 @@ class LexicalShard:
         self.ids, self.idf, self.query_terms = ids, idf, query_terms
         self.ends = np.cumsum(lengths)
         self.begins = self.ends - lengths
-        terms, self.documents, often = _terms(ids, lengths, len(idf))
+        terms, self.documents, often = _terms(ids, lengths)
         relative = lengths[self.documents] / max(1.0, lengths.mean())
         self.weights = idf[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * relative))
         self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
