@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only edge is a loop is not listed.
     """
     edges = edges.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
-    edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    edges = reliable_checkpoint(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     seen = None
     while True:
         edges = reliable_checkpoint(_star(_star(edges, larger=True), larger=False))
