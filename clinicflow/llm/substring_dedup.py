@@ -77,7 +77,7 @@ def anchors(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarra
     place = place[valid]
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (valid[1:] != valid[:-1] + 1)]))
     last = valid[np.append(new[1:], len(valid)) - 1]
-    return hashes[place[new]], place[new], valid[new], last
+    return mix(hashes[place[new]]), place[new], valid[new], last  # mixed, as the smallest hashes lie close together
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,8 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
         found = []
         for hashes, doc_ids, owners, places in zip(parts, rows["doc_ids"], rows["owners"], rows["places"]):
-            hit = np.isin(hashes, repeated)
+            near = np.searchsorted(repeated, hashes)
+            hit = np.append(repeated, np.uint64(0))[near] == hashes if len(repeated) else np.zeros(len(hashes), dtype=bool)
             owners, places = np.frombuffer(owners, "<u4")[hit], np.frombuffer(places, "<u4")[hit]
             order = np.argsort(owners, kind="stable")
             owners, places = owners[order], places[order]
@@ -199,7 +200,7 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
         stop = start[np.append(new[1:], len(cells)) - 1] + 1 if len(cells) else start
         return pd.DataFrame({"doc_id": doc_ids[row[new]], "start": start[new], "stop": stop})
 
-    sent = docs.join(shared, "doc_id").mapInArrow(send, "bucket long, facts binary, near binary")
+    sent = docs.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(send, "bucket long, facts binary, near binary")
     return sent.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, stop long")
 
 
@@ -241,6 +242,6 @@ def substring_dedup(docs: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return docs.join(runs, "doc_id", "left").mapInArrow(
+    return docs.join(runs.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
