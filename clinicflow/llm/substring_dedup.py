@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,24 +131,20 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
         for hashes, doc_ids, owners, places in zip(parts, rows["doc_ids"], rows["owners"], rows["places"]):
             near = np.searchsorted(repeated, hashes)
             hit = np.append(repeated, np.uint64(0))[near] == hashes if len(repeated) else np.zeros(len(hashes), dtype=bool)
-            owners, places = np.frombuffer(owners, "<u4")[hit], np.frombuffer(places, "<u4")[hit]
-            order = np.argsort(owners, kind="stable")
-            owners, places = owners[order], places[order]
-            first = np.flatnonzero(np.diff(owners, prepend=-1))
-            ids = np.frombuffer(doc_ids, "<i8")[owners[first]]
-            found += [(int(i), places[a:b].tobytes()) for i, a, b in zip(ids, first, np.append(first[1:], len(owners)))]
-        return pd.DataFrame(found, columns=["doc_id", "places"])
+            owners = np.frombuffer(doc_ids, "<i8")[np.frombuffer(owners, "<u4")[hit]]
+            found.append(pd.DataFrame({"doc_id": owners, "place": np.frombuffer(places, "<u4")[hit].astype("<i4")}))
+        return pd.concat(found).sort_values("doc_id")
 
     sent = docs.mapInArrow(send, "bucket long, doc_ids binary, hashes binary, owners binary, places binary")
-    answers = sent.groupBy("bucket").applyInPandas(answer, "doc_id long, places binary")
-    return answers.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    answers = sent.groupBy("bucket").applyInPandas(answer, "doc_id long, place int")
+    return answers.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """``doc_id, start, stop``: strings that start in start..stop-1 occur earlier."""
     shared = stored(shared, "repeated-anchors")
-    count = shared.agg(F.sum(F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + F.length(p)))).first()[0] or 0
-    buckets = max(1, -(-count // 4 // BUCKET_CONTEXTS))
+    count = shared.agg(F.sum(F.size("places"))).first()[0] or 0
+    buckets = max(1, -(-count // BUCKET_CONTEXTS))
     reach = length - PIECE  # bytes before an anchor that its strings may cover
     context = reach + length
 
@@ -157,8 +154,8 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 raw, starts = text_buffer(part.column(1))
                 hashes, place, first, last = anchors(raw, starts, length)
                 wanted = np.zeros(len(raw) + 1, dtype=bool)
-                for begin, places in zip(starts.tolist(), part.column(2).to_pylist()):
-                    wanted[begin + np.frombuffer(b"".join(places), "<u4").astype(np.int64)] = True
+                places = part.column(2)
+                wanted[np.repeat(starts[:-1], pc.list_value_length(places)) + places.flatten().to_numpy()] = True
                 kept = np.flatnonzero(wanted[place])
                 kept = kept[np.argsort(hashes[kept])]
                 hashes, place, first, last = hashes[kept], place[kept], first[kept], last[kept]
@@ -176,7 +173,7 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                     facts = np.stack([
                         doc_ids[a:b], place[a:b] - starts[owner[a:b]], place[a:b] - last[a:b], place[a:b] - first[a:b]
                     ])
-                    yield _row(["bucket", "facts", "near"], bucket, zstandard.compress(facts.tobytes(), 1), zstandard.compress(near.tobytes(), 1))
+                    yield _row(["bucket", "facts", "near"], bucket, zstandard.compress(facts.tobytes(), 1), zstandard.compress(near.tobytes(), 3))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         facts = np.concatenate([np.frombuffer(zstandard.decompress(x), "<i8").reshape(4, -1) for x in rows["facts"]], axis=1)
