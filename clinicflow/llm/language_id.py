@@ -60,7 +60,7 @@ def letter_grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndar
             some |= codes[k : k + n] > 0
         features[:n] = np.where(some, (total * _PRIMES[0] >> np.uint32(16)) % (FEATURES - 1) + 1, 0)
         for k in range(1, size):  # sequences that run into the next text
-            features[np.maximum(starts[1:] - k, 0)] = 0
+            features[starts[1:][starts[1:] >= k] - k] = 0
         grams.append(features)
     return grams, starts, np.diff(letters)
 
