@@ -96,8 +96,8 @@ def audit_business_rules(
                        "appointment_id"))
 
     inactive = patients.where(norm_code(F.col("is_active")) == "N").select("patient_id")
-    recent = latest.where((F.to_date(F.col("created_date")) >= F.date_sub(day, RECENT_DAYS))
-                          & (F.to_date(F.col("created_date")) <= day))
+    recent = latest.where((F.to_date(F.col("appointment_date")) >= F.date_sub(day, RECENT_DAYS))
+                          & (F.to_date(F.col("appointment_date")) <= day))
     flags.append(_flag(recent.join(inactive, "patient_id", "left_semi"), "appointments",
                        "inactive_patient_booked", "appointment_id"))
 

@@ -1,13 +1,9 @@
 """Grouping patient records that likely belong to one person.
 
 Patients are linked through shared normalised emails or phone numbers and
-clusters are the connected components of those links.  The graph is kept
-bipartite (patient - contact token), so a token shared by very many
-patients costs one row per patient rather than one per pair.  Components
-are found by iterated minimum-label propagation: each round a token takes
-the smallest label of its patients and each patient the smallest label of
-its tokens, until no label changes.  Each round's labels are checkpointed,
-so the lineage stays short however many rounds the graph needs.
+clusters are the connected components of those links.  A token links each of its
+patients to the smallest one, so a token shared by very many patients costs one
+row per patient rather than one per pair.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.session import reliable_checkpoint
+from clinicflow.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 7
 
@@ -35,29 +31,16 @@ def contact_tokens(patients: DataFrame) -> DataFrame:
     return tokens.distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(patient_id, label)`` with label the smallest patient id of the
-    component, for a bipartite edge list ``(patient_id, token)``."""
-    labels = reliable_checkpoint(edges.select("patient_id").distinct().withColumn("label", F.col("patient_id")))
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "patient_id").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(token_label, "token").groupBy("patient_id").agg(F.min("tlabel").alias("label"))
-        merged = labels.alias("o").join(proposed.alias("n"), "patient_id", "left").select(
-            "patient_id", F.least(F.col("o.label"), F.coalesce(F.col("n.label"), F.col("o.label"))).alias("label"),
-            (F.col("n.label") < F.col("o.label")).alias("_moved"),
-        )
-        merged = reliable_checkpoint(merged)
-        moved = merged.where(F.col("_moved")).limit(1).count()
-        labels = merged.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not settle within {max_rounds} rounds")
+def contact_links(tokens: DataFrame) -> DataFrame:
+    """``(a, b)``: each patient of a token linked to the token's smallest patient id."""
+    first = tokens.groupBy("token").agg(F.min("patient_id").alias("a"))
+    return tokens.join(first, "token").select("a", F.col("patient_id").alias("b"))
 
 
 def duplicate_patient_clusters(patients: DataFrame) -> DataFrame:
     """One row per patient in a cluster of two or more:
     ``patient_id, cluster_id`` (smallest id in the cluster), ``cluster_size``."""
-    labels = connected_labels(contact_tokens(patients))
+    labels = connected_components(contact_links(contact_tokens(patients))).toDF("patient_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where(F.col("cluster_size") >= 2)
     return labels.join(sizes, "label").select(
         "patient_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

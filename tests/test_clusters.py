@@ -44,3 +44,11 @@ def test_clusters_chain_through_email_and_phone(spark):
     df = spark.createDataFrame(rows, "patient_id bigint, email string, phone string")
     got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in duplicate_patient_clusters(df).collect()}
     assert got == _union_find(rows)
+
+
+def test_a_chain_of_a_thousand_patients_is_one_cluster(spark):
+    # Contact details are made up: each patient shares an email or a phone with the next.
+    rows = [(i, f"p{i // 2}@x.org", f"555{(i + 1) // 2:07d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "patient_id bigint, email string, phone string")
+    got = duplicate_patient_clusters(df).groupBy("cluster_id", "cluster_size").count().collect()
+    assert [tuple(r) for r in got] == [(0, 1000, 1000)]
