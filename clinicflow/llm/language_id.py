@@ -165,20 +165,18 @@ def fit_languages(
     idf = np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1
     idf[0] = 0
 
-    grams, starts, _ = letter_grams(chosen.column("text").combine_chunks())
     labels = np.array([languages.index(x) for x in chosen.column("lang").to_pylist()], dtype=np.int64)
-    examples = []
+    texts, examples = chosen.column("text").combine_chunks(), []
     for k, label in enumerate(labels):
-        own = np.concatenate([g[starts[k] : starts[k + 1]] for g in grams])
+        own = np.concatenate(letter_grams(texts.slice(k, 1))[0])
         features, counts = np.unique(own[own > 0], return_counts=True)
         features, values = np.append(features, 0), np.append(counts / max(1, counts.sum()) * idf[features], 1.0)
         examples.append((features, values, label))  # feature 0 stands for the bias
-    fifth = np.arange(len(labels)) % 5 == 0
-    weights = _fit([e for e, kept in zip(examples, fifth) if not kept] or examples, len(languages), visits, rate, l1, l2)
-    bias = weights[0].copy()
-    model = LanguageModel(languages, np.ascontiguousarray((weights * idf[:, None]).T, dtype=np.float32), bias)
-    if fifth.any():
-        model.temperature = _temperature(model.logits(grams, starts)[fifth], labels[fifth])
+    fitted, aside = [e for k, e in enumerate(examples) if k % 5], examples[::5]
+    weights = _fit(fitted or examples, len(languages), visits, rate, l1, l2)
+    model = LanguageModel(languages, np.ascontiguousarray((weights * idf[:, None]).T, dtype=np.float32), weights[0].copy())
+    if aside:
+        model.temperature = _temperature(np.array([v @ weights[f] for f, v, _ in aside]), labels[::5])
     return model
 
 
