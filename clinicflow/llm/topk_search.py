@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Vectors mostly have one length; so many parts of them meet the queries side by side.
+PARTS = 32
 BLOCK = "dimension int, ids binary, vectors binary"
 
 
@@ -105,7 +107,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, key: str, vector: str, k: int,
     asked = clean(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = _blocks(asked, 1024).toDF("dimension", "query_ids", "query_vectors")
     held = _blocks(clean(vectors), block_rows)
-    pairs = held.join(asked, "dimension")
+    pairs = held.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int")).join(
+        asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["dimension", "part"]
+    ).drop("part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, lists = None, None
