@@ -108,7 +108,9 @@ def _hhmm(ts: Column) -> Column:
 def place_in_slots(appointments: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each current appointment with the location of its provider's slot that
     contains it (smallest schedule id when several do; NULL when none)."""
-    appts = latest_appointments(appointments).select(
+    appts = latest_appointments(
+        appointments, "appointment_id", "patient_id", "provider_id", "appointment_date", "start_time", "end_time"
+    ).select(
         "appointment_id", "patient_id", "provider_id",
         F.dayofweek("appointment_date").alias("_dow"),
         _hhmm(F.col("start_time")).alias("_from"),
@@ -159,7 +161,9 @@ def provider_utilization(appointments: DataFrame, providers: DataFrame, month: s
     scheduled = schedules.join(weekday_counts, "day_of_week").groupBy("provider_id").agg(
         F.sum(_slot_minutes(F.col("start_time"), F.col("end_time")) * F.col("_days")).alias("_sched")
     )
-    worked = latest_appointments(appointments).where(
+    worked = latest_appointments(
+        appointments, "provider_id", "appointment_date", "start_time", "end_time", "status"
+    ).where(
         _status_is("status", "COMPLETED")
         & (F.col("appointment_date") >= F.lit(first)) & (F.col("appointment_date") <= F.lit(last))
     ).groupBy("provider_id").agg(F.sum(minutes_between(F.col("start_time"), F.col("end_time"))).alias("_worked"))
@@ -176,7 +180,8 @@ def provider_utilization(appointments: DataFrame, providers: DataFrame, month: s
 
 def orphaned_appointments(appointments: DataFrame, visits: DataFrame) -> DataFrame:
     """Share of current COMPLETED appointments without any visit."""
-    done = latest_appointments(appointments).where(_status_is("status", "COMPLETED")).select("appointment_id")
+    current = latest_appointments(appointments, "appointment_id", "status")
+    done = current.where(_status_is("status", "COMPLETED")).select("appointment_id")
     visited = visits.select("appointment_id").where(F.col("appointment_id").isNotNull()).distinct().withColumn(
         "_v", F.lit(True)
     )
@@ -263,7 +268,7 @@ def enriched_visits(
         F.sum(F.col("standard_price") * F.col("quantity")).alias("_list"),
     )
     diag = visit_diagnoses.groupBy("visit_id").agg(F.count(F.lit(1)).alias("diagnoses"))
-    booked = latest_appointments(appointments).select(
+    booked = latest_appointments(appointments, "appointment_id", "start_time", "end_time").select(
         "appointment_id", minutes_between(F.col("start_time"), F.col("end_time")).alias("booked_minutes")
     )
     joined = (
@@ -291,7 +296,8 @@ def enriched_appointments(appointments: DataFrame, visits: DataFrame, services:
     first_visit = visits.where(F.col("appointment_id").isNotNull()).groupBy("appointment_id").agg(
         F.min(F.struct("visit_id", "check_in_time", "check_out_time")).alias("_v")
     )
-    joined = latest_appointments(appointments).join(first_visit, "appointment_id", "left").join(
+    current = latest_appointments(appointments, "appointment_id", "service_id", "start_time", "end_time")
+    joined = current.join(first_visit, "appointment_id", "left").join(
         services.select("service_id", "standard_price"), "service_id", "left"
     )
     return joined.select(
@@ -316,7 +322,7 @@ def patient_monthly_snapshot(
     none_amount = F.lit(None).cast(DecimalType(10, 2))
     none_minutes = F.lit(None).cast("bigint")
     status = norm_code(F.col("status"))
-    appts = latest_appointments(appointments).select(
+    appts = latest_appointments(appointments, "patient_id", "appointment_date", "status").select(
         "patient_id", year_month(F.col("appointment_date")).alias("year_month"),
         F.lit(1).alias("_a"), F.when(status == "NO_SHOW", 1).otherwise(0).alias("_ns"),
         F.when(status == "CANCELLED", 1).otherwise(0).alias("_c"), zero.alias("_v"),
@@ -361,7 +367,8 @@ def approx_monthly_unique_patients(appointments: DataFrame, lg_config_k: int = 1
 
 def monthly_patient_sketches(appointments: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per month: appointments and a binary HLL sketch of patient ids."""
-    return latest_appointments(appointments).groupBy(year_month(F.col("appointment_date")).alias("year_month")).agg(
+    current = latest_appointments(appointments, "patient_id", "appointment_date")
+    return current.groupBy(year_month(F.col("appointment_date")).alias("year_month")).agg(
         F.count(F.lit(1)).alias("appointments"),
         F.hll_sketch_agg(F.col("patient_id"), lg_config_k).alias("sketch"),
     )

@@ -90,7 +90,7 @@ def expand_schedules(providers: DataFrame, template=SCHEDULE_TEMPLATE, short_wee
 def derive_status_events(appointments: DataFrame) -> DataFrame:
     """One history event per current appointment past SCHEDULED, with the
     implied prior status."""
-    latest = latest_appointments(appointments).withColumn("_status", norm_code(F.col("status")))
+    latest = latest_appointments(appointments, "appointment_id", "status", "updated_date").withColumn("_status", norm_code(F.col("status")))
     prior = F.create_map(*[F.lit(x) for kv in PRIOR_STATUS.items() for x in kv])
     return latest.where(F.col("_status").isin(*PAST_SCHEDULED)).select(
         "appointment_id",
@@ -105,7 +105,9 @@ def derive_status_events(appointments: DataFrame) -> DataFrame:
 def derive_visits(appointments: DataFrame, visits: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Visits for completed appointments dated before ``as_of`` that have
     none, numbered after the largest existing visit id."""
-    latest = latest_appointments(appointments)
+    latest = latest_appointments(
+        appointments, "appointment_id", "patient_id", "provider_id", "appointment_date", "start_time", "end_time", "status"
+    )
     due = latest.where(
         (norm_code(F.col("status")) == "COMPLETED") & (F.col("appointment_date") < F.lit(as_date(as_of)))
     ).join(visits.select("appointment_id").where(F.col("appointment_id").isNotNull()), "appointment_id", "left_anti")

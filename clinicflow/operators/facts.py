@@ -83,7 +83,10 @@ def fact_appointments(
 
     ``specialty_key`` is the provider's specialty id (not the service's).
     """
-    appts = latest_appointments(appointments).where(F.col("status").isin(*APPOINTMENT_STATUSES))
+    appts = latest_appointments(
+        appointments, "appointment_id", "patient_id", "provider_id", "service_id", "appointment_date", "start_time",
+        "end_time", "status",
+    ).where(F.col("status").isin(*APPOINTMENT_STATUSES))
     if existing is not None:
         appts = appts.join(existing.select("appointment_id"), "appointment_id", "left_anti")
     joined = (

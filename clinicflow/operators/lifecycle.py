@@ -71,7 +71,9 @@ def overlapping_appointments(appointments: DataFrame) -> DataFrame:
     totals, so a provider with a huge share of bookings is still split across
     many tasks.
     """
-    scored = overlap_scores(latest_appointments(appointments))
+    scored = overlap_scores(latest_appointments(
+        appointments, "appointment_id", "provider_id", "start_time", "end_time", "status"
+    ))
     per_provider = scored.groupBy("provider_id").agg(
         F.sum("_earlier_overlaps").cast("bigint").alias("overlapping_pairs"),
         F.count(F.when((F.col("_earlier_overlaps") > 0) | F.coalesce(F.col("_later"), F.lit(False)), 1)).alias(

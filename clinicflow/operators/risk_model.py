@@ -24,8 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_date, norm_code
+from clinicflow.session import reliable_checkpoint
 from clinicflow.sources.reader import latest_appointments
 
+FOLDS = 5
+SMOOTHING = 20.0
 HISTORY = ("prior_total", "prior_noshow", "prior_completed", "prior_cancelled")
 FEATURES = [
     "lead_days", "log_lead", "weekday", "hour", "age", "service_rate", "provider_rate", "specialty_rate",
@@ -35,7 +38,7 @@ FEATURES = [
 
 def patient_history(appointments: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per booking ``(appointment_id, patient_id, created_date)``: counts of
-    the patient's current appointments dated before ``created_date``."""
+    the patient's current appointments on days before that of ``created_date``."""
     status = norm_code(F.col("status"))
     per_day = appointments.groupBy("patient_id", F.col("appointment_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_total"),
@@ -49,11 +52,7 @@ def patient_history(appointments: DataFrame, bookings: DataFrame) -> DataFrame:
         *[F.sum(src).over(upto).alias(dst) for src, dst in zip(
             ("n_total", "n_noshow", "n_completed", "n_cancelled"), HISTORY)],
     )
-    created = F.col("created_date")
-    last_day = F.when(
-        F.date_format(created, "HH:mm:ss.SSSSSS") == "00:00:00.000000", F.date_sub(F.to_date(created), 1)
-    ).otherwise(F.to_date(created))
-    keyed = bookings.withColumn("day", last_day)
+    keyed = bookings.withColumn("day", F.date_sub(F.to_date("created_date"), 1))
     asked = keyed.select("patient_id", "day").distinct().select(
         "patient_id", "day", F.lit(1).alias("kind"), *[F.lit(None).cast("bigint").alias(h) for h in HISTORY]
     )
@@ -67,15 +66,31 @@ def patient_history(appointments: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def _rate(train: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{key}_rate_v")
+def with_rates(train: DataFrame, score: DataFrame, key: str, name: str, prior: float) -> tuple[DataFrame, DataFrame]:
+    """Add ``name``, the smoothed no-show rate of each row's ``key`` among training rows.
+
+    Training rows are dealt into folds, and each gets the rate of the other
+    folds, so that no row's own label is in its features.
+    """
+    fold = F.pmod(F.xxhash64("appointment_id"), F.lit(FOLDS))
+    rate = (F.coalesce("_shown", F.lit(0.0)) + F.lit(prior * SMOOTHING)) / (F.coalesce("_rows", F.lit(0)) + F.lit(SMOOTHING))
+    by_fold = train.groupBy(key, fold.alias("_fold")).agg(F.sum("label").alias("_shown"), F.count("*").alias("_rows"))
+    total = by_fold.groupBy(key).agg(F.sum("_shown").alias("_shown"), F.sum("_rows").alias("_rows"))
+    others = by_fold.join(total.toDF(key, "_all_shown", "_all_rows"), key).select(
+        key, "_fold", (F.col("_all_shown") - F.col("_shown")).alias("_shown"), (F.col("_all_rows") - F.col("_rows")).alias("_rows")
+    )
+    return (
+        train.withColumn("_fold", fold).join(others, [key, "_fold"], "left").withColumn(name, rate).drop("_fold", "_shown", "_rows"),
+        score.join(total, key, "left").withColumn(name, rate).drop("_shown", "_rows"),
     )
 
 
 def noshow_features(appointments: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
     """Labelled current appointments (COMPLETED or NO_SHOW) with booking-time features."""
-    latest = latest_appointments(appointments)
+    latest = latest_appointments(
+        appointments, "appointment_id", "patient_id", "provider_id", "service_id", "appointment_date", "start_time",
+        "status", "created_date",
+    )
     labelled = latest.where(norm_code(F.col("status")).isin("COMPLETED", "NO_SHOW")).select(
         "appointment_id", "patient_id", "provider_id", "service_id", "appointment_date", "start_time",
         "created_date", (norm_code(F.col("status")) == "NO_SHOW").cast("double").alias("label"),
@@ -113,15 +128,13 @@ def noshow_risk_scores(
     """Train on labelled appointments dated before ``train_before`` and score
     those dated from ``score_from`` to ``score_to``:
     ``(appointment_id, no_show_probability)``."""
-    feats = noshow_features(appointments, patients, providers)
+    feats = reliable_checkpoint(noshow_features(appointments, patients, providers))
     train = feats.where(F.col("appointment_date") < F.lit(as_date(train_before)))
     score = feats.where(F.col("appointment_date").between(F.lit(as_date(score_from)), F.lit(as_date(score_to))))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     for key, name in (("service_id", "service_rate"), ("provider_id", "provider_rate"),
                       ("specialty_id", "specialty_rate")):
-        rates = _rate(train, key, prior)
-        train = train.join(rates, key, "left").withColumn(name, F.coalesce(F.col(f"{key}_rate_v"), F.lit(prior)))
-        score = score.join(rates, key, "left").withColumn(name, F.coalesce(F.col(f"{key}_rate_v"), F.lit(prior)))
+        train, score = with_rates(train, score, key, name, prior)
     # Rows missing a booking stamp or time get neutral zeros rather than NaN.
     train = train.fillna(0.0, subset=FEATURES)
     score = score.fillna(0.0, subset=FEATURES)

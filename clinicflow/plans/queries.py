@@ -72,15 +72,15 @@ def dim_provider(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return star(spark, base).fact_appointments
+    return warehouse.store_fact(spark, "fact_appointments", star(spark, base).fact_appointments, scratch_path(spark, "facts"))
 
 
 def fact_visits(spark: SparkSession, base: str) -> DataFrame:
-    return star(spark, base).fact_visits
+    return warehouse.store_fact(spark, "fact_visits", star(spark, base).fact_visits, scratch_path(spark, "facts"))
 
 
 def fact_bills_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return star(spark, base).fact_bills_monthly
+    return warehouse.store_fact(spark, "fact_bills_monthly", star(spark, base).fact_bills_monthly, scratch_path(spark, "facts"))
 
 
 # ---- summaries --------------------------------------------------------------
@@ -245,7 +245,7 @@ def claim_approval_rate(spark: SparkSession, base: str) -> DataFrame:
 # ---- appointment feed -----------------------------------------------------------
 
 def current_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return lifecycle.current_appointments(raw_sources(spark, base).appointments)
+    return warehouse.merge_appointments(spark, raw_sources(spark, base).appointments, scratch_path(spark, "feed"))
 
 
 def invalid_transitions(spark: SparkSession, base: str) -> DataFrame:

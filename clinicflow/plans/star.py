@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ SUMMARY_TABLES = ("provider_specialty_summary", "monthly_visit_summary", "insura
 PARTITIONED = {"fact_appointments": "year_month", "fact_visits": "year_month", "fact_bills_monthly": "year_month"}
 
 
-@dataclass
+@dataclass(repr=False, eq=False)
 class Star:
     """Dimensions and facts of the clinic warehouse."""
 
@@ -36,8 +37,59 @@ class Star:
     fact_bills_monthly: DataFrame
     dim_appointment_status: DataFrame | None = None
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
+
+class FirstLoad(Star):
+    """The star that a first load writes; each table is built when it is first asked for."""
+
+    def __init__(self, sources: Sources, as_of: dt.date):
+        self._sources = sources
+        self._as_of = as_of
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dims.dim_date(self._sources.appointments, self._sources.bills)
+
+    @cached_property
+    def dim_specialty(self) -> DataFrame:
+        return dims.dim_specialty(self._sources.specialties)
+
+    @cached_property
+    def dim_service(self) -> DataFrame:
+        return dims.dim_service(self._sources.services, self._sources.specialties)
+
+    @cached_property
+    def dim_insurance(self) -> DataFrame:
+        return dims.dim_insurance(self._sources.insurance_plans, None)[0]
+
+    @cached_property
+    def dim_patient(self) -> DataFrame:
+        return dims.dim_patient(self._sources.patients, None, self._as_of)[0]
+
+    @cached_property
+    def dim_provider(self) -> DataFrame:
+        return dims.dim_provider(self._sources.providers, self._sources.specialties, None, self._as_of)[0]
+
+    @cached_property
+    def fact_appointments(self) -> DataFrame:
+        s = self._sources
+        return facts.fact_appointments(s.appointments, s.providers, s.services, self.dim_patient, self.dim_provider)
+
+    @cached_property
+    def fact_visits(self) -> DataFrame:
+        s = self._sources
+        return facts.fact_visits(
+            s.visits, s.visit_services, s.visit_diagnoses, s.services, s.providers,
+            s.patient_insurance, self.dim_patient, self.dim_provider, self.dim_insurance,
+        )
+
+    @cached_property
+    def fact_bills_monthly(self) -> DataFrame:
+        s = self._sources
+        return facts.fact_bills_monthly(s.bills, s.patient_insurance, self.dim_patient, self.dim_insurance)
+
+    @cached_property
+    def dim_appointment_status(self) -> DataFrame:
+        return dims.dim_appointment_status(self._sources.appointments.sparkSession)
 
 
 def build_star(sources: Sources, as_of: str | dt.date) -> Star:
@@ -45,29 +97,7 @@ def build_star(sources: Sources, as_of: str | dt.date) -> Star:
 
     ``sources`` must be cleaned source tables.
     """
-    as_of = as_date(as_of)
-    s = sources
-    spark = s.appointments.sparkSession
-    dim_patient, _ = dims.dim_patient(s.patients, None, as_of)
-    dim_provider, _ = dims.dim_provider(s.providers, s.specialties, None, as_of)
-    dim_insurance, _ = dims.dim_insurance(s.insurance_plans, None)
-    return Star(
-        dim_date=dims.dim_date(s.appointments, s.bills),
-        dim_specialty=dims.dim_specialty(s.specialties),
-        dim_service=dims.dim_service(s.services, s.specialties),
-        dim_insurance=dim_insurance,
-        dim_patient=dim_patient,
-        dim_provider=dim_provider,
-        fact_appointments=facts.fact_appointments(
-            s.appointments, s.providers, s.services, dim_patient, dim_provider
-        ),
-        fact_visits=facts.fact_visits(
-            s.visits, s.visit_services, s.visit_diagnoses, s.services, s.providers,
-            s.patient_insurance, dim_patient, dim_provider, dim_insurance,
-        ),
-        fact_bills_monthly=facts.fact_bills_monthly(s.bills, s.patient_insurance, dim_patient, dim_insurance),
-        dim_appointment_status=dims.dim_appointment_status(spark),
-    )
+    return FirstLoad(sources, as_date(as_of))
 
 
 def build_summaries(star: Star) -> dict[str, DataFrame]:

@@ -1,35 +1,40 @@
 """Writing the warehouse: source ingest, star loads, summaries and audits.
 
-Storage layout.  Every table lives under ``<root>/<table>/v<NNNNNN>/``; the
-current version is the highest one whose write committed (Spark's
-``_SUCCESS`` marker).  Dimensions and summaries get a new version on every
-load, so a load never overwrites the folder it reads; facts are append-only
-and partitioned by ``year_month``.  Nothing is ever deleted: an interrupted
-load leaves at most an uncommitted folder, which readers ignore, and a
-rerun converges on the state an uninterrupted load gives.
+Storage layout.  Every write of a table goes to a new folder,
+``<root>/<table>/load=<number>``.  A table is one or more of these folders:
+dimensions and summaries are replaced by a new one, incremental loads add one
+to each fact.  Which folders make up which table stands in a publication, a
+small file written last, ``<root>/publications/<number>``.  So readers see all
+tables of a load or none of them, and a load that was stopped leaves only
+folders that nobody reads; running it again gives what an uninterrupted run
+gives.  One load runs at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinicflow.functions.columns import as_date
 from clinicflow.operators import audits
 from clinicflow.operators import dimensions as dims
 from clinicflow.operators import documents
 from clinicflow.operators import facts
-from clinicflow.plans.star import PARTITIONED, Star, build_summaries
+from clinicflow.operators import lifecycle
+from clinicflow.plans.star import PARTITIONED, STAR_TABLES, Star, build_summaries
 from clinicflow.sources.reader import Sources, check_schema, read_source
 from clinicflow.sources.schemas import SOURCE_TABLES
 
 LOAD_MODES = ("FULL", "INCREMENTAL")
+PUBLICATION = "table_name string, loads array<int>, columns string"
 
 
 class TableStore:
-    """Versioned Parquet tables below one root folder."""
+    """Parquet tables below one root folder; written tables become visible together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -37,66 +42,87 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: dict[str, tuple[list[int], str]] = {}
 
-    def _committed(self, table: str) -> list[int]:
-        base = self._Path(f"{self.root}/{table}")
+    def _numbers(self, folder: str, prefix: str = "") -> list[int]:
+        base = self._Path(f"{self.root}/{folder}")
         if not self._fs.exists(base):
             return []
-        found = []
-        for status in self._fs.listStatus(base):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
-
-    def _all_versions(self, table: str) -> list[int]:
-        base = self._Path(f"{self.root}/{table}")
-        if not self._fs.exists(base):
-            return []
-        return sorted(
-            int(s.getPath().getName()[1:]) for s in self._fs.listStatus(base)
-            if s.isDirectory() and s.getPath().getName()[1:].isdigit()
-        )
-
-    def current_path(self, table: str) -> str | None:
-        versions = self._committed(table)
-        return f"{self.root}/{table}/v{versions[-1]:06d}" if versions else None
+        names = [status.getPath().getName() for status in self._fs.listStatus(base)]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+    def _published(self) -> dict[str, tuple[list[int], str]]:
+        """Load numbers and schema of every table in the newest complete publication."""
+        for number in reversed(self._numbers("publications")):
+            path = f"{self.root}/publications/{number:06d}"
+            if self._fs.exists(self._Path(path, "_SUCCESS")):
+                rows = self.spark.read.schema(PUBLICATION).json(path).collect()
+                return {r.table_name: (list(r.loads), r.columns) for r in rows}
+        return {}
+
+    def _open(self, table: str, loads: list[int], columns: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(columns))
+        base = f"{self.root}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/load={n:06d}" for n in loads]).select(*schema.names)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All published tables, as one publication has them."""
+        return {name: self._open(name, *state) for name, state in self._published().items()}
 
     def read(self, table: str) -> DataFrame | None:
-        path = self.current_path(table)
-        return self.spark.read.parquet(path) if path else None
-
-    def write_version(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``table`` and return it re-read."""
-        existing = self._all_versions(table)
-        path = f"{self.root}/{table}/v{(existing[-1] + 1) if existing else 1:06d}"
-        writer = df.write.mode("errorifexists")
-        if table in PARTITIONED:
-            writer = writer.partitionBy(PARTITIONED[table])
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Append rows to the current version of ``table`` (or start one)."""
-        path = self.current_path(table)
-        if path is None:
-            return self.write_version(table, df)
-        writer = df.write.mode("append")
+        """A published table, or None."""
+        state = self._published().get(table)
+        return self._open(table, *state) if state else None
+
+    def write(self, table: str, df: DataFrame, add: bool = False) -> DataFrame:
+        """Write ``df`` as the new state of ``table``, or ``add`` it to the published rows.
+
+        Returns that state.  Others see it after :meth:`publish`.
+        """
+        number = max(self._numbers(table, "load="), default=0) + 1
+        columns = df.schema.json()
         if table in PARTITIONED:
-            writer = writer.partitionBy(PARTITIONED[table])
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+            # A month's rows go to a few tasks, so that each task writes few files.
+            tasks = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+            month = PARTITIONED[table]
+            df = df.repartition(F.col(month), F.pmod(F.xxhash64(df.columns[0]), F.lit(tasks)))
+            writer = df.write.partitionBy(month)
+        else:
+            writer = df.write
+        writer.mode("errorifexists").parquet(f"{self.root}/{table}/load={number:06d}")
+        before = self._published().get(table, ([], ""))[0] if add else []
+        self._written[table] = ([*before, number], columns)
+        return self._open(table, *self._written[table])
+
+    def publish(self) -> None:
+        """Make everything written since the last call visible, in one step."""
+        state = self._published() | self._written
+        number = max(self._numbers("publications"), default=0) + 1
+        rows = [(name, loads, columns) for name, (loads, columns) in state.items()]
+        path = f"{self.root}/publications/{number:06d}"
+        self.spark.createDataFrame(rows, PUBLICATION).coalesce(1).write.mode("errorifexists").json(path)
+        self._written = {}
+
+    def superseded(self) -> list[str]:
+        """Folders that no published table uses.
+
+        They can be deleted once no load runs and no reader of an earlier state is left.
+        """
+        state = self._published()
+        tables = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.root))]
+        return [
+            f"{self.root}/{table}/load={n:06d}"
+            for table in sorted(tables) for n in self._numbers(table, "load=") if n not in state.get(table, ([], ""))[0]
+        ]
 
     def read_star(self) -> Star:
-        tables = {name: self.read(name) for name in (
-            "dim_date", "dim_specialty", "dim_service", "dim_insurance", "dim_patient", "dim_provider",
-            "fact_appointments", "fact_visits", "fact_bills_monthly", "dim_appointment_status",
-        )}
-        missing = [k for k, v in tables.items() if v is None]
+        stored = self.tables()
+        names = (*STAR_TABLES, "dim_appointment_status")
+        missing = [name for name in names if name not in stored]
         if missing:
             raise ValueError(f"no stored star tables: {', '.join(missing)}")
-        return Star(**tables)
+        return Star(**{name: stored[name] for name in names})
 
 
 def _count(df: DataFrame | None) -> int:
@@ -116,7 +142,8 @@ def load_warehouse(
     if present), so type-2 history starts over.  INCREMENTAL keeps the
     stored tables and adds new calendar days, new catalogue ids, new
     dimension versions and facts for unseen ids or (patient, month) pairs;
-    loaded facts never change.  Summaries are recomputed either way.
+    loaded facts never change.  Summaries are recomputed either way.  All
+    tables become visible together, at the end.
     Returns ``(step, table_name, rows_inserted)`` per step.
     """
     if mode not in LOAD_MODES:
@@ -126,17 +153,19 @@ def load_warehouse(
     full = mode == "FULL"
     s = sources
 
+    published = store.tables()
+
     def prior(table: str) -> DataFrame | None:
-        return None if full else store.read(table)
+        return None if full else published.get(table)
 
-    if store.read("dim_appointment_status") is None:
-        store.write_version("dim_appointment_status", dims.dim_appointment_status(spark))
+    if "dim_appointment_status" not in published:
+        store.write("dim_appointment_status", dims.dim_appointment_status(spark))
 
     audit: list[tuple[int, str, int]] = []
 
     def replace(step: int, table: str, new_state: DataFrame, before: DataFrame | None) -> DataFrame:
         old_rows = _count(before)
-        stored = store.write_version(table, new_state)
+        stored = store.write(table, new_state)
         audit.append((step, table, stored.count() - old_rows))
         return stored
 
@@ -157,8 +186,8 @@ def load_warehouse(
     dim_provider = replace(6, "dim_provider", dims.dim_provider(s.providers, s.specialties, before, as_of)[0], before)
 
     def add_facts(step: int, table: str, rows: DataFrame) -> DataFrame:
-        old_rows = 0 if full else _count(store.read(table))
-        stored = store.write_version(table, rows) if full else store.append(table, rows)
+        old_rows = _count(prior(table))
+        stored = store.write(table, rows, add=not full)
         audit.append((step, table, stored.count() - old_rows))
         return stored
 
@@ -173,19 +202,20 @@ def load_warehouse(
     star = Star(dim_date, dim_specialty, dim_service, dim_insurance, dim_patient, dim_provider,
                 fact_appointments, fact_visits, fact_bills)
     for step, (name, df) in enumerate(build_summaries(star).items(), start=10):
-        stored = store.write_version(name, df)
+        stored = store.write(name, df)
         audit.append((step, name, stored.count()))
+    store.publish()
     return _audit_frame(spark, audit)
 
 
 def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the three summaries from the stored star and store them as
-    new versions.  Returns ``(table_name, row_count)``."""
+    """Recompute the three summaries from the stored star and store them.  Returns ``(table_name, row_count)``."""
     store = TableStore(spark, root)
     star = store.read_star()
     rows = []
     for name, df in build_summaries(star).items():
-        rows.append((name, store.write_version(name, df).count()))
+        rows.append((name, store.write(name, df).count()))
+    store.publish()
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -200,16 +230,41 @@ def ingest_sources(spark: SparkSession, raw_base: str, root: str) -> DataFrame:
     for name in SOURCE_TABLES:
         check_schema(spark, raw_base, name)
         rows_read = read_source(spark, raw_base, name).count()
-        written = store.write_version(name, read_source(spark, raw_base, name, clean=True)).count()
+        written = store.write(name, read_source(spark, raw_base, name, clean=True)).count()
         rows.append((name, rows_read, written))
+    store.publish()
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
 def audit_sources(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
-    """Run every audit and store the violations as a new version of
+    """Run every audit and store the violations as
     ``source_violations``.  Violations never stop the job."""
     store = TableStore(spark, root)
-    return store.write_version("source_violations", audits.audit_sources(sources.as_dict()))
+    stored = store.write("source_violations", audits.audit_sources(sources.as_dict()))
+    store.publish()
+    return stored
+
+
+def merge_appointments(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
+    """Merge rows of the appointment feed into the stored current appointments.
+
+    Only a newer version replaces a stored one, so batches may come late or
+    twice.  Returns the stored table.
+    """
+    store = TableStore(spark, root)
+    current = store.read("current_appointments")
+    merged = lifecycle.current_appointments(updates) if current is None else lifecycle.merge_current(current, updates)
+    stored = store.write("current_appointments", merged)
+    store.publish()
+    return stored
+
+
+def store_fact(spark: SparkSession, table: str, rows: DataFrame, root: str) -> DataFrame:
+    """Store one fact table, partitioned by month, and return it as stored."""
+    store = TableStore(spark, root)
+    stored = store.write(table, rows)
+    store.publish()
+    return stored
 
 
 def ingest_documents(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
@@ -217,18 +272,19 @@ def ingest_documents(spark: SparkSession, sources: Sources, root: str) -> DataFr
     quarantined ones with their reason.  Returns the classification."""
     store = TableStore(spark, root)
     verdicts = documents.classify_documents(sources.visit_documents, sources.visits, sources.patients, sources.providers)
-    stored = store.write_version("document_verdicts", verdicts)
+    stored = store.write("document_verdicts", verdicts)
     docs = sources.visit_documents
-    store.write_version("visit_documents_accepted",
-                        docs.join(stored.where("accepted").select("document_id"), "document_id", "left_semi"))
-    store.write_version("visit_documents_quarantine",
-                        docs.join(stored.where(~F.col("accepted")).select("document_id", "reason"), "document_id"))
+    store.write("visit_documents_accepted",
+                docs.join(stored.where("accepted").select("document_id"), "document_id", "left_semi"))
+    store.write("visit_documents_quarantine",
+                docs.join(stored.where(~F.col("accepted")).select("document_id", "reason"), "document_id"))
+    store.publish()
     return stored
 
 
 def purge_appointments(spark: SparkSession, sources: Sources, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Purge appointments (see :func:`clinicflow.operators.audits.purge_appointments`)
-    and store the rewritten appointments and status history as new versions."""
+    and store the rewritten appointments and status history."""
     from clinicflow.operators.derive import derive_status_events
 
     store = TableStore(spark, root)
@@ -236,7 +292,8 @@ def purge_appointments(spark: SparkSession, sources: Sources, root: str, ids: Da
     if history is None:
         history = derive_status_events(sources.appointments)
     outcomes, kept, kept_history = audits.purge_appointments(sources.appointments, sources.visits, ids, history)
-    stored = store.write_version("purge_outcomes", outcomes)
-    store.write_version("appointments", kept)
-    store.write_version("appointment_status_history", kept_history)
+    stored = store.write("purge_outcomes", outcomes)
+    store.write("appointments", kept)
+    store.write("appointment_status_history", kept_history)
+    store.publish()
     return stored

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,29 +58,33 @@ def clean_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def latest_versions(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def latest_versions(df: DataFrame, key: str, order: list[str], columns: Sequence[str] = ()) -> DataFrame:
     """Keep, per ``key``, the row that is greatest by ``order`` then by all other columns.
 
-    Runs as one hash aggregate of ``max(struct)``, so partial aggregation
-    combines versions map-side and no sort or window is needed.  NULL sorts
-    lowest; exact repeats collapse into one row.
+    One ``max(struct)`` aggregate, so versions combine before the shuffle and no
+    window is needed.  NULL sorts lowest; exact repeats collapse into one row.
+    With ``columns``, only these are returned, and columns that can't influence
+    them are neither read nor shuffled; the chosen version stays the same.
     """
     others = [c for c in df.columns if c != key and c not in order]
+    if columns:
+        # The greatest row's first values don't depend on the columns after them.
+        others = others[: max((k + 1 for k, c in enumerate(others) if c in columns), default=0)]
     packed = F.struct(*[F.col(c) for c in order + others])
     return (
         df.groupBy(key)
         .agg(F.max(packed).alias("_latest"))
-        .select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in df.columns])
+        .select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in columns or df.columns])
     )
 
 
-def latest_appointments(appointments: DataFrame) -> DataFrame:
-    """Current version of every appointment in the change feed.
+def latest_appointments(appointments: DataFrame, *columns: str) -> DataFrame:
+    """Current version of every appointment in the change feed (all columns, or only ``columns``).
 
     The greatest ``updated_date`` wins; ties go to the greatest
     ``created_date``, then the greatest status text (NULL lowest).
     """
-    return latest_versions(appointments, "appointment_id", ["updated_date", "created_date", "status"])
+    return latest_versions(appointments, "appointment_id", ["updated_date", "created_date", "status"], columns)
 
 
 @dataclass

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans import kpi, queries as q
 from clinicflow.plans.star import build_star
-from clinicflow.plans.warehouse import TableStore, load_warehouse
+from clinicflow.plans.warehouse import TableStore, load_warehouse, merge_appointments
+from clinicflow.sources.reader import latest_appointments
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,73 @@ def test_month_filters_prune_stored_partitions(spark, loaded):
     assert "PartitionFilters: [isnotnull(year_month" in plan and "2025-12" in plan
     assert "ReadSchema: struct<is_completed:string,is_noshow:string,is_cancelled:string>" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def _star_rows(spark, root):
+    return {name: sorted(map(str, df.collect())) for name, df in TableStore(spark, root).tables().items()}
+
+
+@pytest.mark.parametrize("mode", ["FULL", "INCREMENTAL"])
+def test_stopped_load_changes_nothing_and_can_run_again(spark, small, mode, monkeypatch, tmp_path):
+    s = q.sources(spark, small)
+    half = s.replace(
+        patients=s.patients.where("patient_id % 3 > 0"), bills=s.bills.where("bill_date < '2025-07-01'"),
+        appointments=s.appointments.where("appointment_date < '2025-07-01'"))
+    stopped, whole = str(tmp_path / "stopped"), str(tmp_path / "whole")
+    for root in (stopped, whole):
+        load_warehouse(spark, half, root, "FULL", "2025-07-01")
+    before = _star_rows(spark, stopped)
+
+    write, calls = TableStore.write, []
+
+    def write_some(self, table, df, add=False):
+        if len(calls) == 8:  # among the facts
+            raise RuntimeError("stopped")
+        calls.append(table)
+        return write(self, table, df, add)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "write", write_some)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load_warehouse(spark, s, stopped, mode, "2026-03-01")
+    assert _star_rows(spark, stopped) == before
+    load_warehouse(spark, s, stopped, mode, "2026-03-01")
+    load_warehouse(spark, s, whole, mode, "2026-03-01")
+    assert _star_rows(spark, stopped) == _star_rows(spark, whole)
+    assert len(TableStore(spark, stopped).superseded()) > len(TableStore(spark, whole).superseded())
+
+
+def test_load_without_any_facts(spark, small, tmp_path):
+    s = q.sources(spark, small)
+    empty = s.replace(visits=s.visits.limit(0), bills=s.bills.limit(0))
+    root = str(tmp_path)
+    counts = {r.table_name: r.rows_inserted for r in load_warehouse(spark, empty, root, "FULL", "2026-03-01").collect()}
+    assert counts["fact_visits"] == counts["fact_bills_monthly"] == 0
+    again = {r.table_name: r.rows_inserted for r in load_warehouse(spark, s, root, "INCREMENTAL", "2026-03-01").collect()}
+    assert again["fact_visits"] > 0 and again["fact_bills_monthly"] > 0
+
+
+def test_merging_late_and_repeated_batches(spark, small, tmp_path):
+    feed = q.raw_sources(spark, small).appointments
+    early, late = feed.where("month(updated_date) % 2 = 0"), feed.where("month(updated_date) % 2 = 1 OR updated_date IS NULL")
+    for batch in (late, early, late):
+        stored = merge_appointments(spark, batch, str(tmp_path))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, latest_appointments(feed).collect()))
+
+
+def test_narrow_versions_are_those_of_the_whole_rows(spark, data_root):
+    feed = q.raw_sources(spark, f"{data_root}/odd").appointments
+    for columns in (["appointment_id", "status"], ["appointment_id", "patient_id", "end_time"], ["notes", "appointment_id"]):
+        narrow, whole = latest_appointments(feed, *columns), latest_appointments(feed).select(*columns)
+        assert sorted(map(str, narrow.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_unused_notes_are_not_read(spark, small):
+    plan = q.orphaned_appointments(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "appointment_id" in plan and "notes" not in plan
+
+
+def test_star_tables_are_built_on_first_use(spark, small):
+    star = build_star(q.sources(spark, small), "2026-03-01")
+    kpi.appointment_volume(star, "2025-12").collect()
+    assert "fact_appointments" in vars(star) and "fact_bills_monthly" not in vars(star)
