@@ -136,14 +136,14 @@ def _blank_as_null(table: str, column: str) -> Column:
     return F.nullif(F.trim(c), F.lit("")) if _is_text(table, column) else c
 
 
+def _required_rules(table: str) -> list[tuple[str, Column]]:
+    cols = dict.fromkeys(ROW_KEYS[table] + REQUIRED_COLUMNS[table])
+    return [(f"required:{c}", _blank_as_null(table, c).isNull()) for c in cols]
+
+
 def audit_required(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows with NULL (or empty text) in a key or mandatory column."""
-    frames = []
-    for table, df in tables.items():
-        cols = list(dict.fromkeys(ROW_KEYS[table] + REQUIRED_COLUMNS[table]))
-        rules = [(f"required:{c}", _blank_as_null(table, c).isNull()) for c in cols]
-        frames.append(rule_violations(df, table, rules))
-    return _union(frames)
+    return _union([rule_violations(df, t, _required_rules(t)) for t, df in tables.items()])
 
 
 def _latest_rows(appointments: DataFrame) -> DataFrame:
@@ -272,11 +272,12 @@ def audit_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_sources(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every audit family over the source tables, without repeated rows."""
-    return _union([
-        audit_required(tables), audit_unique(tables), audit_references(tables),
-        audit_checks(tables), audit_sizes(tables),
-    ])
+    """Every audit family over the source tables, without repeated rows.
+
+    The rules that look at single rows share one pass over each table.
+    """
+    by_row = [rule_violations(df, t, _required_rules(t) + _check_rules(t) + _size_rules(t)) for t, df in tables.items()]
+    return _union([*by_row, audit_unique(tables), audit_references(tables)])
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
