@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors mostly have one length; so many parts of them meet the queries side by side.
+#: Vectors mostly have one length; so many parts of them, or more, meet the queries side by side.
 PARTS = 32
+#: Above that, a part holds about so many blocks.
+PART_BLOCKS = 16
 BLOCK = "dimension int, ids binary, vectors binary"
 
 
@@ -107,8 +109,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, key: str, vector: str, k: int,
     asked = clean(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = _blocks(asked, 1024).toDF("dimension", "query_ids", "query_vectors")
     held = _blocks(clean(vectors), block_rows)
-    pairs = held.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int")).join(
-        asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["dimension", "part"]
+    parts = max(PARTS, vectors.count() // (PART_BLOCKS * block_rows))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    # A merge join takes a block with all its queries before the next block, so its lists are sorted once.
+    pairs = held.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).join(
+        asked.hint("merge"), ["dimension", "part"]
     ).drop("part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
