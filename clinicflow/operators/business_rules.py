@@ -38,6 +38,8 @@ def audit_business_rules(
     patient_insurance: DataFrame,
     patients: DataFrame,
     specialties: DataFrame,
+    provider_schedules: DataFrame,
+    claims: DataFrame,
     as_of: str | dt.date = "2026-03-01",
 ) -> DataFrame:
     """Flag rows breaking the clinic's business rules:
@@ -51,7 +53,9 @@ def audit_business_rules(
     * ``minor_outside_pediatrics`` — a patient under 18 booked outside Pediatrics;
     * ``outside_schedule`` — an appointment in no slot of its provider's weekly schedule;
     * ``inactive_patient_booked`` — an inactive patient booked within 30 days before ``as_of``;
-    * ``overlapping_booking`` — an appointment overlapping another of the same provider.
+    * ``overlapping_booking`` — an appointment overlapping another of the same provider;
+    * ``provider_without_schedule`` — an active provider with no active weekly slot;
+    * ``approved_above_claimed`` — a claim of which more was approved than claimed.
     """
     as_of = as_date(as_of)
     day = F.lit(as_of)
@@ -62,6 +66,12 @@ def audit_business_rules(
     flags.append(_flag(providers.where(active & (F.col("license_expiry_date") < day)),
                        "providers", "expired_licence", "provider_id"))
 
+    slots = provider_schedules.where(active).select("provider_id")
+    flags.append(_flag(providers.where(active).join(slots, "provider_id", "left_anti"),
+                       "providers", "provider_without_schedule", "provider_id"))
+    flags.append(_flag(claims.where(F.col("approved_amount") > F.col("claim_amount")),
+                       "claims", "approved_above_claimed", "claim_id"))
+
     completed = visits.where(norm_code(F.col("visit_status")) == "COMPLETED")
     flags.append(_flag(completed.join(visit_services.select("visit_id"), "visit_id", "left_anti"),
                        "visits", "visit_without_service", "visit_id"))

@@ -148,6 +148,22 @@ def attach_visit_lines(
     )
 
 
+def attach_visit_diagnoses(
+    visits: DataFrame, visit_diagnoses: DataFrame, diagnosis_codes: DataFrame, code: str = "Z00.00"
+) -> DataFrame:
+    """Diagnosis ``code`` as the primary one of every visit that has none.
+
+    Where the visit already holds this diagnosis, the row replaces it.  An unknown
+    code gives no rows.
+    """
+    matches = norm_code(F.col("icd10_code")) == code.strip().upper()
+    diagnosis_id = diagnosis_codes.where(matches).agg(F.min("diagnosis_id")).first()[0]
+    primary = visit_diagnoses.where(norm_code(F.col("is_primary")) == "Y").select("visit_id")
+    return visits.where(F.lit(diagnosis_id is not None)).join(primary, "visit_id", "left_anti").select(
+        "visit_id", F.lit(diagnosis_id).cast("bigint").alias("diagnosis_id"), F.lit("Y").alias("is_primary")
+    )
+
+
 def derive_claims(bills: DataFrame, patient_insurance: DataFrame) -> DataFrame:
     """One claim for the covered amount of each PAID or PARTIAL bill whose
     patient has a primary policy; numbered in ascending bill id."""
@@ -194,3 +210,9 @@ SELECT appointment_id,
 FROM latest
 WHERE upper(trim(status)) IN ('CONFIRMED','CHECKED_IN','COMPLETED','CANCELLED','NO_SHOW')
 """
+ATTACH_VISIT_DIAGNOSES_SQL = """
+SELECT visit_id, d.id, 'Y'
+FROM visits, (SELECT min(diagnosis_id) AS id FROM diagnosis_codes WHERE upper(trim(icd10_code)) = 'Z00.00') d
+WHERE d.id IS NOT NULL
+  AND visit_id NOT IN (SELECT visit_id FROM visit_diagnoses WHERE upper(trim(is_primary)) = 'Y')
+"""

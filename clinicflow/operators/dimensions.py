@@ -126,27 +126,28 @@ def dim_service(services: DataFrame, specialties: DataFrame, existing: DataFrame
     )
 
 
-def dim_diagnosis(visit_diagnoses: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Diagnosis dimension derived from the diagnosis ids in use.
+def dim_diagnosis(
+    diagnosis_codes: DataFrame, visit_diagnoses: DataFrame, existing: DataFrame | None = None
+) -> DataFrame:
+    """The diagnosis catalogue keyed by its own ids, with how many visits use each diagnosis.
 
-    The extracts carry no diagnosis catalogue, so each distinct id becomes a
-    row keyed by itself, with how many visits use it and how many as primary.
+    Ids in use that the catalogue lacks get a row without code and name.  Only new
+    ids on a later load.
     """
-    out = (
-        visit_diagnoses.where(F.col("diagnosis_id").isNotNull())
-        .groupBy("diagnosis_id")
-        .agg(
-            F.count_distinct("visit_id").alias("visit_count"),
-            F.count_distinct(F.when(F.col("is_primary") == "Y", F.col("visit_id"))).alias("primary_visit_count"),
-        )
-        .select(
-            F.col("diagnosis_id").alias("diagnosis_key"), "diagnosis_id", "visit_count",
-            "primary_visit_count", F.lit("Y").alias("is_active"),
-        )
+    used = visit_diagnoses.where(F.col("diagnosis_id").isNotNull()).groupBy("diagnosis_id").agg(
+        F.count_distinct("visit_id").alias("visit_count"),
+        F.count_distinct(F.when(F.col("is_primary") == "Y", F.col("visit_id"))).alias("primary_visit_count"),
+    )
+    catalogue = diagnosis_codes.select(
+        "diagnosis_id", F.upper("icd10_code").alias("icd10_code"), "diagnosis_name", "category", "is_active"
     )
+    out = catalogue.join(used, "diagnosis_id", "full").fillna(0, ["visit_count", "primary_visit_count"])
     if existing is not None:
         out = out.join(existing.select("diagnosis_id"), "diagnosis_id", "left_anti")
-    return out.select("diagnosis_key", "diagnosis_id", "visit_count", "primary_visit_count", "is_active")
+    return out.select(
+        F.col("diagnosis_id").alias("diagnosis_key"), "diagnosis_id", "icd10_code", "diagnosis_name", "category",
+        "is_active", "visit_count", "primary_visit_count",
+    )
 
 
 def dim_insurance(insurance_plans: DataFrame, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -31,6 +31,31 @@ def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
                            ["updated_date", "created_date", "status"])
 
 
+def appointment_milestones(appointments: DataFrame, status_history: DataFrame) -> DataFrame:
+    """When each appointment reached each status by the log, and whether log and appointment agree.
+
+    One row per appointment, with or without logged changes; the log's rows may
+    repeat and come in any order.  An appointment without changes is SCHEDULED.
+    """
+    new = norm_code(F.col("new_status"))
+    reached = {
+        "confirmed_at": "CONFIRMED", "checked_in_at": "CHECKED_IN", "completed_at": "COMPLETED",
+        "cancelled_at": "CANCELLED", "no_show_at": "NO_SHOW",
+    }
+    logged = status_history.groupBy("appointment_id").agg(
+        F.max(F.struct("changed_date", new.alias("status")))["status"].alias("logged"),
+        *[F.min(F.when(new == code, F.col("changed_date"))).alias(name) for name, code in reached.items()],
+    )
+    current = latest_appointments(appointments, "appointment_id", "status").select(
+        "appointment_id", norm_code(F.col("status")).alias("status")
+    )
+    log_status = F.coalesce("logged", F.lit("SCHEDULED"))
+    return current.join(logged, "appointment_id", "left").select(
+        "appointment_id", "status", log_status.alias("log_status"),
+        F.coalesce(F.col("status") == log_status, F.lit(False)).alias("agrees"), *reached,
+    )
+
+
 def invalid_transitions(appointments: DataFrame) -> DataFrame:
     """Status changes between consecutive versions that leave the lifecycle.
 
@@ -194,3 +219,19 @@ WHERE pos > 1 AND from_status IS DISTINCT FROM to_status
     AND ((from_status, to_status) IN (('SCHEDULED','CONFIRMED'), ('CONFIRMED','CHECKED_IN'), ('CHECKED_IN','COMPLETED'))
          OR to_status IN ('CANCELLED','NO_SHOW')), FALSE)
 """
+APPOINTMENT_MILESTONES_SQL = """
+WITH cur AS (
+  SELECT appointment_id, upper(trim(status)) AS status FROM appointments
+  QUALIFY row_number() OVER (PARTITION BY appointment_id
+    ORDER BY updated_date DESC NULLS LAST, created_date DESC NULLS LAST, status DESC NULLS LAST) = 1),
+log AS (SELECT appointment_id, upper(trim(new_status)) AS s, changed_date AS t FROM appointment_status_history),
+ends AS (SELECT appointment_id, s FROM log
+         QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY t DESC, s DESC) = 1)
+SELECT c.appointment_id, c.status, coalesce(e.s, 'SCHEDULED') AS log_status,
+       coalesce(c.status = coalesce(e.s, 'SCHEDULED'), false) AS agrees,
+       min(l.t) FILTER (WHERE l.s = 'CONFIRMED'), min(l.t) FILTER (WHERE l.s = 'CHECKED_IN'),
+       min(l.t) FILTER (WHERE l.s = 'COMPLETED'), min(l.t) FILTER (WHERE l.s = 'CANCELLED'),
+       min(l.t) FILTER (WHERE l.s = 'NO_SHOW')
+FROM cur c LEFT JOIN ends e USING (appointment_id) LEFT JOIN log l USING (appointment_id)
+GROUP BY c.appointment_id, c.status, e.s
+"""

@@ -108,23 +108,38 @@ VERSIONED_CATALOGUE_COLUMNS = [
 ]
 
 
+def _versioned(
+    values: DataFrame, existing: DataFrame | None, as_of: str | dt.date, natural_key: str, tracked: str, key: str
+) -> DataFrame:
+    """Type-2 history of one tracked column with a ``row_version`` per id."""
+    source = values.select(natural_key, tracked)
+    if existing is None:
+        source = source.withColumn("row_version", F.lit(1))
+    else:
+        versions = existing.groupBy(natural_key).agg(F.max("row_version").alias("_last"))
+        source = source.join(versions, natural_key, "left").select(
+            natural_key, tracked, (F.coalesce(F.col("_last"), F.lit(0)) + 1).alias("row_version")
+        )
+    source = source.withColumn("row_version", F.col("row_version").cast("int"))
+    return scd2(source, existing, natural_key, [tracked], key, as_of, [natural_key, tracked, "row_version"])[0]
+
+
+def versioned_plans(insurance_plans: DataFrame, existing: DataFrame | None, as_of: str | dt.date) -> DataFrame:
+    """Type-2 history of plan coverage with a per-plan ``row_version``.
+
+    A new version opens whenever ``coverage_percentage`` changes (NULL-safely);
+    keys continue across loads in ascending plan id.
+    """
+    return _versioned(insurance_plans, existing, as_of, "insurance_id", "coverage_percentage", "plan_version_key")
+
+
 def versioned_catalogue(services: DataFrame, existing: DataFrame | None, as_of: str | dt.date) -> DataFrame:
     """Type-2 history of service prices with a per-service ``row_version``.
 
     A new version opens whenever ``standard_price`` changes (NULL-safely);
     keys continue across loads in ascending service id.
     """
-    source = services.select("service_id", "standard_price")
-    if existing is None:
-        source = source.withColumn("row_version", F.lit(1))
-    else:
-        versions = existing.groupBy("service_id").agg(F.max("row_version").alias("_last"))
-        source = source.join(versions, "service_id", "left").select(
-            "service_id", "standard_price", (F.coalesce(F.col("_last"), F.lit(0)) + 1).alias("row_version")
-        )
-    source = source.withColumn("row_version", F.col("row_version").cast("int"))
-    dim, _ = scd2(source, existing, "service_id", ["standard_price"], "service_version_key", as_of,
-                  ["service_id", "standard_price", "row_version"])
+    dim = _versioned(services, existing, as_of, "service_id", "standard_price", "service_version_key")
     return dim.select(*VERSIONED_CATALOGUE_COLUMNS)
 
 

@@ -53,30 +53,50 @@ def monthly_visit_summary(fact_visits: DataFrame) -> DataFrame:
     )
 
 
+def _plan_amounts(fact_bills_monthly: DataFrame, *by: str) -> DataFrame:
+    """Billed and covered totals, and patient payments per 100 of the insurer's share (NULL when that is 0)."""
+    agg = fact_bills_monthly.where(F.col("total_bill_amount") > 0).groupBy("insurance_key", *by).agg(
+        F.count(F.lit(1)).alias("total_bills"),
+        F.sum("total_bill_amount").cast(AMOUNT).alias("total_amount"),
+        F.sum("total_insurance_covered").cast(AMOUNT).alias("insurance_amount"),
+        F.sum("total_paid_amount").cast(AMOUNT).alias("_paid"),
+    )
+    rate = rounded_quotient(F.col("_paid"), F.col("insurance_amount"), factor=100)
+    return agg.withColumn("payment_rate", F.when(F.col("insurance_amount") != 0, rate).cast(AMOUNT)).drop("_paid")
+
+
 def insurance_summary(fact_bills_monthly: DataFrame, dim_insurance: DataFrame) -> DataFrame:
     """Snapshot rows with a positive billed amount per plan; ``payment_rate``
     relates patient payments to the insurer's share (NULL when it is 0)."""
-    agg = (
-        fact_bills_monthly.where(F.col("total_bill_amount") > 0)
-        .groupBy("insurance_key")
-        .agg(
-            F.count(F.lit(1)).alias("total_bills"),
-            F.sum("total_bill_amount").cast(AMOUNT).alias("total_amount"),
-            F.sum("total_insurance_covered").cast(AMOUNT).alias("insurance_amount"),
-            F.sum("total_paid_amount").cast(AMOUNT).alias("_paid"),
-        )
-    )
     plans = dim_insurance.select("insurance_key", "plan_name")
-    rate = F.when(
-        F.col("insurance_amount") != 0,
-        rounded_quotient(F.col("_paid"), F.col("insurance_amount"), factor=100),
-    ).cast(AMOUNT)
-    return agg.join(plans, "insurance_key").select(
-        "insurance_key", "plan_name", "total_bills", "total_amount", "insurance_amount",
-        rate.alias("payment_rate"),
+    return _plan_amounts(fact_bills_monthly).join(plans, "insurance_key").select(
+        "insurance_key", "plan_name", "total_bills", "total_amount", "insurance_amount", "payment_rate"
     )
 
 
+def plan_month_summary(fact_bills_monthly: DataFrame, dim_insurance: DataFrame) -> DataFrame:
+    """The amounts of :func:`insurance_summary` per plan and month."""
+    return _plan_amounts(fact_bills_monthly, "year_month").join(
+        dim_insurance.select("insurance_key"), "insurance_key", "left_semi"
+    ).select("insurance_key", "year_month", "total_amount", "insurance_amount", "payment_rate")
+
+
+def _outcomes(fact_appointments: DataFrame, *by: str) -> DataFrame:
+    rate = percent(F.col("completed_count"), F.col("total_appointments"))
+    return fact_appointments.groupBy(*by).agg(*_outcome_counts()).withColumn("completion_rate", rate)
+
+
+def provider_month_summary(fact_appointments: DataFrame) -> DataFrame:
+    """Appointment outcomes per provider version and month."""
+    return _outcomes(fact_appointments, "provider_key", "year_month")
+
+
+def day_summary(fact_appointments: DataFrame) -> DataFrame:
+    """Appointment outcomes of the whole clinic per day."""
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    return _outcomes(fact_appointments, "date_key").withColumn("calendar_date", day).drop("date_key")
+
+
 def period_summary(fact_appointments: DataFrame, dim_specialty: DataFrame) -> DataFrame:
     """Appointment outcomes per specialty code and calendar quarter ``YYYY-Qn``."""
     year = (F.col("date_key") / 10000).cast("int")

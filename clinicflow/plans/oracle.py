@@ -7,7 +7,7 @@ defined beside the code of its query; this module only collects them.
 
 from __future__ import annotations
 
-from clinicflow.operators import analytics, audits, derive, dimensions, facts, lifecycle
+from clinicflow.operators import analytics, audits, derive, dimensions, facts, ledger, lifecycle, openings
 from clinicflow.plans import kpi
 
 ORACLE_SQL: dict[str, str] = {
@@ -26,6 +26,11 @@ ORACLE_SQL: dict[str, str] = {
     "invalid_transitions": lifecycle.INVALID_TRANSITIONS_SQL,
     "diagnosis_completeness": analytics.DIAGNOSIS_COMPLETENESS_SQL,
     "derive_status_events": derive.DERIVE_STATUS_EVENTS_SQL,
+    "appointment_milestones": lifecycle.APPOINTMENT_MILESTONES_SQL,
+    "attach_visit_diagnoses": derive.ATTACH_VISIT_DIAGNOSES_SQL,
+    "open_appointment_slots": openings.OPEN_APPOINTMENT_SLOTS_SQL,
+    "patient_account_ledger": ledger.PATIENT_ACCOUNT_LEDGER_SQL,
+    "reconcile_claims": ledger.RECONCILE_CLAIMS_SQL,
     "row_counts": audits.ROW_COUNTS_SQL,
     "dim_date": dimensions.DIM_DATE_SQL,
     "dim_service": dimensions.DIM_SERVICE_SQL,

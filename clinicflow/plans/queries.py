@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import analytics, audits, derive, documents, lifecycle
+from clinicflow.operators import analytics, audits, derive, documents, ledger, lifecycle, openings, records
 from clinicflow.operators import dimensions as dims
 from clinicflow.operators import summaries
 from clinicflow.plans import kpi, warehouse
 from clinicflow.plans.star import Star, build_star
 from clinicflow.session import scratch_path
-from clinicflow.sources.reader import Sources
+from clinicflow.sources.reader import Sources, read_source
 
 AS_OF = "2026-03-01"
 MONTH = "2025-12"
@@ -55,7 +55,8 @@ def dim_service(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_diagnosis(spark: SparkSession, base: str) -> DataFrame:
-    return dims.dim_diagnosis(sources(spark, base).visit_diagnoses)
+    catalogue = read_source(spark, base, "diagnosis_codes", clean=True)
+    return dims.dim_diagnosis(catalogue, sources(spark, base).visit_diagnoses)
 
 
 def dim_insurance(spark: SparkSession, base: str) -> DataFrame:
@@ -72,15 +73,15 @@ def dim_provider(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.store_fact(spark, "fact_appointments", star(spark, base).fact_appointments, scratch_path(spark, "facts"))
+    return warehouse.store_table(spark, "fact_appointments", star(spark, base).fact_appointments, scratch_path(spark, "facts"))
 
 
 def fact_visits(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.store_fact(spark, "fact_visits", star(spark, base).fact_visits, scratch_path(spark, "facts"))
+    return warehouse.store_table(spark, "fact_visits", star(spark, base).fact_visits, scratch_path(spark, "facts"))
 
 
 def fact_bills_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.store_fact(spark, "fact_bills_monthly", star(spark, base).fact_bills_monthly, scratch_path(spark, "facts"))
+    return warehouse.store_table(spark, "fact_bills_monthly", star(spark, base).fact_bills_monthly, scratch_path(spark, "facts"))
 
 
 # ---- summaries --------------------------------------------------------------
@@ -233,6 +234,11 @@ def attach_visit_lines(spark: SparkSession, base: str) -> DataFrame:
     return derive.attach_visit_lines(s.visits, s.visit_services, s.services)
 
 
+def attach_visit_diagnoses(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return derive.attach_visit_diagnoses(s.visits, s.visit_diagnoses, read_source(spark, base, "diagnosis_codes"))
+
+
 def derive_claims(spark: SparkSession, base: str) -> DataFrame:
     s = raw_sources(spark, base)
     return derive.derive_claims(s.bills, s.patient_insurance)
@@ -252,6 +258,18 @@ def invalid_transitions(spark: SparkSession, base: str) -> DataFrame:
     return lifecycle.invalid_transitions(raw_sources(spark, base).appointments)
 
 
+def appointment_milestones(spark: SparkSession, base: str) -> DataFrame:
+    history = read_source(spark, base, "appointment_status_history")
+    return lifecycle.appointment_milestones(raw_sources(spark, base).appointments, history)
+
+
+def open_appointment_slots(spark: SparkSession, base: str) -> DataFrame:
+    """Free time from March to June 2026."""
+    s = raw_sources(spark, base)
+    schedules = read_source(spark, base, "provider_schedules")
+    return openings.open_appointment_slots(schedules, s.providers, s.appointments, "2026-03-01", "2026-06-30")
+
+
 def overlapping_appointments(spark: SparkSession, base: str) -> DataFrame:
     return lifecycle.overlapping_appointments(raw_sources(spark, base).appointments)
 
@@ -290,6 +308,14 @@ def collected_revenue(spark: SparkSession, base: str) -> DataFrame:
     return analytics.collected_revenue(s.bills, s.visits)
 
 
+def reconcile_claims(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.reconcile_claims(raw_sources(spark, base).bills, read_source(spark, base, "claims"))
+
+
+def patient_account_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.patient_account_ledger(raw_sources(spark, base).bills)
+
+
 def patient_cost_share(spark: SparkSession, base: str) -> DataFrame:
     return analytics.patient_cost_share(raw_sources(spark, base).bills)
 
@@ -369,6 +395,29 @@ def refresh_summaries(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.refresh_summaries(spark, root)
 
 
+def refresh_period_summaries(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    warehouse.load_warehouse(spark, sources(spark, base), root, "FULL", AS_OF)
+    return warehouse.refresh_period_summaries(spark, root)
+
+
+def audit_star(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "warehouse")
+    s = sources(spark, base)
+    warehouse.load_warehouse(spark, s, root, "FULL", AS_OF)
+    return warehouse.audit_star(spark, s, root)
+
+
+def build_visit_documents(spark: SparkSession, base: str) -> DataFrame:
+    s = sources(spark, base)
+    nested = records.build_visit_documents(
+        s.visits, s.patients, s.providers, s.specialties, s.visit_services, s.services, s.visit_diagnoses,
+        read_source(spark, base, "diagnosis_codes", clean=True),
+        read_source(spark, base, "appointment_status_history", clean=True),
+    )
+    return warehouse.store_visit_documents(spark, nested, scratch_path(spark, "documents"))
+
+
 def ingest_sources(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.ingest_sources(spark, base, scratch_path(spark, "sources"))
 
@@ -433,4 +482,5 @@ def audit_business_rules(spark: SparkSession, base: str) -> DataFrame:
     s = raw_sources(spark, base)
     return business_rules.audit_business_rules(
         s.providers, s.appointments, s.visits, s.visit_services, s.visit_diagnoses, s.patient_insurance,
-        s.patients, s.specialties, AS_OF)
+        s.patients, s.specialties, read_source(spark, base, "provider_schedules"), read_source(spark, base, "claims"),
+        AS_OF)

@@ -25,8 +25,11 @@ from clinicflow.operators import dimensions as dims
 from clinicflow.operators import documents
 from clinicflow.operators import facts
 from clinicflow.operators import lifecycle
+from clinicflow.operators import scd
+from clinicflow.operators import star_checks
+from clinicflow.operators import summaries
 from clinicflow.plans.star import PARTITIONED, STAR_TABLES, Star, build_summaries
-from clinicflow.sources.reader import Sources, check_schema, read_source
+from clinicflow.sources.reader import Sources, check_schema, latest_appointments, read_source
 from clinicflow.sources.schemas import SOURCE_TABLES
 
 LOAD_MODES = ("FULL", "INCREMENTAL")
@@ -219,6 +222,59 @@ def refresh_summaries(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def refresh_period_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the periodic summaries from the stored star and store each as its own table.
+
+    They are ``provider_month_summary``, ``plan_month_summary`` and ``day_summary``.
+    Returns all three in one frame; the measures of the other kind are NULL.
+    """
+    store = TableStore(spark, root)
+    star = store.read_star()
+    by_provider = store.write("provider_month_summary", summaries.provider_month_summary(star.fact_appointments))
+    by_plan = store.write("plan_month_summary", summaries.plan_month_summary(star.fact_bills_monthly, star.dim_insurance))
+    by_day = store.write("day_summary", summaries.day_summary(star.fact_appointments))
+    store.publish()
+    parts = [
+        by_provider.selectExpr("'provider_month' AS summary", "provider_key AS member_key", "year_month AS period", "*"),
+        by_plan.selectExpr("'plan_month' AS summary", "insurance_key AS member_key", "year_month AS period", "*"),
+        by_day.selectExpr("'day' AS summary", "CAST(NULL AS bigint) AS member_key",
+                          "CAST(calendar_date AS string) AS period", "*"),
+    ]
+    out = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return out.select(
+        "summary", "member_key", "period", "total_appointments", "completed_count", "noshow_count", "cancelled_count",
+        "completion_rate", "total_amount", "insurance_amount", "payment_rate",
+    )
+
+
+def audit_star(spark: SparkSession, sources: Sources, root: str) -> DataFrame:
+    """Check the stored star against itself and the ``sources`` it was loaded from."""
+    appointments = latest_appointments(sources.appointments, "appointment_id", "patient_id", "provider_id")
+    return star_checks.audit_star(TableStore(spark, root).tables(), appointments, sources.visits)
+
+
+def bind_claims(spark: SparkSession, claims: DataFrame, versions: DataFrame, root: str) -> DataFrame:
+    """Store all plan ``versions`` and give each claim the one valid on its date.
+
+    Claims for unknown plans, or from before a plan's first version, keep NULL.
+    """
+    stored = store_table(spark, "plan_versions", versions, root)
+    return scd.version_at(
+        claims.select("claim_id", "insurance_id", "claim_date"), stored, "insurance_id", "claim_date",
+        "plan_version_key", ["row_version", "coverage_percentage"],
+    )
+
+
+def store_visit_documents(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Store nested visit records, and each as JSON text in ``visit_documents``.  Returns the records."""
+    store = TableStore(spark, root)
+    stored = store.write("visit_records", records)
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    store.write("visit_documents", stored.select("visit_id", text.alias("visit_document")))
+    store.publish()
+    return stored
+
+
 def ingest_sources(spark: SparkSession, raw_base: str, root: str) -> DataFrame:
     """Read the twelve extracts under their declared schemas (failing on a
     mismatch), clean their text and store them as typed source tables.
@@ -259,8 +315,8 @@ def merge_appointments(spark: SparkSession, updates: DataFrame, root: str) -> Da
     return stored
 
 
-def store_fact(spark: SparkSession, table: str, rows: DataFrame, root: str) -> DataFrame:
-    """Store one fact table, partitioned by month, and return it as stored."""
+def store_table(spark: SparkSession, table: str, rows: DataFrame, root: str) -> DataFrame:
+    """Store one table, facts partitioned by month, and return it as stored."""
     store = TableStore(spark, root)
     stored = store.write(table, rows)
     store.publish()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clinicflow.sources.schemas import CODE_COLUMNS, SOURCE_SCHEMAS
+from clinicflow.sources.schemas import CODE_COLUMNS, JOB_SCHEMAS, SOURCE_SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -37,7 +37,8 @@ def check_schema(spark: SparkSession, base: str, name: str) -> None:
 
 def read_source(spark: SparkSession, base: str, name: str, clean: bool = False) -> DataFrame:
     """Read one extract under its declared schema; optionally clean its text."""
-    df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(base, name))
+    schema = SOURCE_SCHEMAS.get(name) or JOB_SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(table_path(base, name))
     return clean_text(df) if clean else df
 
 

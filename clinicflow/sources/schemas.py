@@ -91,6 +91,27 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Extracts that only single jobs read; warehouse loads and source audits do without them.
+JOB_SCHEMAS: dict[str, StructType] = {
+    "diagnosis_codes": _schema(
+        ("diagnosis_id", _ID), ("icd10_code", _TEXT), ("diagnosis_name", _TEXT), ("category", _TEXT),
+        ("is_active", _TEXT), ("created_date", _TS),
+    ),
+    "provider_schedules": _schema(
+        ("schedule_id", _ID), ("provider_id", _ID), ("day_of_week", LongType()), ("start_time", _TEXT),
+        ("end_time", _TEXT), ("location", _TEXT), ("is_active", _TEXT), ("created_date", _TS),
+    ),
+    "appointment_status_history": _schema(
+        ("appointment_id", _ID), ("old_status", _TEXT), ("new_status", _TEXT), ("changed_date", _TS),
+        ("changed_by", _TEXT), ("notes", _TEXT),
+    ),
+    "claims": _schema(
+        ("claim_id", _ID), ("bill_id", _ID), ("insurance_id", _ID), ("claim_number", _TEXT), ("claim_date", _DATE),
+        ("claim_amount", _MONEY), ("approved_amount", _MONEY), ("paid_amount", _MONEY), ("payment_date", _DATE),
+        ("claim_status", _TEXT), ("denial_reason", _TEXT), ("created_date", _TS),
+    ),
+}
+
 # Code columns that cleaning upper-cases.
 CODE_COLUMNS: frozenset[str] = frozenset(
     {"status", "visit_status", "bill_status", "gender", "is_active", "is_primary", "specialty_code"}

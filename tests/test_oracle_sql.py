@@ -9,13 +9,13 @@ import pytest
 
 from clinicflow.plans import queries as q
 from clinicflow.plans.oracle import ORACLE_SQL
-from clinicflow.sources.schemas import SOURCE_TABLES
+from clinicflow.sources.schemas import JOB_SCHEMAS, SOURCE_TABLES
 from tests.conftest import assert_same_rows
 
 
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *JOB_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     return con.execute(sql).fetchall()
 
