@@ -5,11 +5,13 @@ an anchor: of the 32-byte pieces in it, the one with the smallest hash.  Equal
 strings have equal anchors at equal places, and neighbouring strings mostly
 share one, so a corpus has some thirty times fewer anchors than strings.
 
-1. Anchors found only once in the corpus are set aside; their strings have no
+1. Of equal texts, all but the first are repeats from end to end and need no
+   search.
+2. Anchors found only once in the corpus are set aside; their strings have no
    equal.
-2. The others meet by hash, each with the bytes that its strings cover.  There,
+3. The others meet by hash, each with the bytes that its strings cover.  There,
    every string is compared, and all but its first occurrence are marked.
-3. The marks go back to their documents, where the bytes they cover are cut.
+4. The marks go back to their documents, where the bytes they cover are cut.
 """
 
 from __future__ import annotations
@@ -102,6 +104,15 @@ def _edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, inner), [len(hashes)]]).astype(np.int64)
 
 
+def _copies(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, start, stop`` of texts that equal an earlier one: all their strings occur earlier."""
+    texts = docs.select(
+        "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), (F.octet_length("text") - length + 1).cast("long").alias("stop")
+    )
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "stop")
+
+
 def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id, places``: anchors of a document whose hash occurs elsewhere too."""
     names = ["bucket", "doc_ids", "hashes", "owners", "places"]
@@ -216,7 +227,9 @@ def substring_dedup(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError(f"strings need at least {2 * PIECE} bytes")
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     long = docs.where(F.octet_length("text") >= length)
-    runs = _repeats(long, _repeated_anchors(long, length), length)
+    copies = stored(_copies(long, length), "copied-texts")
+    shared = _repeated_anchors(long, length).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    runs = _repeats(long, shared, length).unionByName(copies)
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
