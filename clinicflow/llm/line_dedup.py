@@ -1,9 +1,10 @@
 """Removes passages of whole lines that an earlier document, or line, already has.
 
 A passage is a run of consecutive lines that holds ``min_words`` words or more.
-For every line, the shortest such run that starts there is a window, and the
-window's smallest line hash is its fingerprint (winnowing): equal passages have
-equal fingerprints at equal places.  Fingerprints seen only once in the corpus
+For every line, the shortest such runs that start and that end there are windows;
+those inside a passage cover it from its first line to its last.  A window's
+smallest line hash is its fingerprint (winnowing): equal passages have equal
+fingerprints at equal places.  Fingerprints seen only once in the corpus
 end the search there.  Around each of the others, the windows that it stands for
 reach out both ways; a window goes if an equal one starts earlier.  Overlapping
 windows join into the whole repeated run, of which the first copy stays.
@@ -33,28 +34,42 @@ def _filled_lines(text: Column) -> Column:
 
 
 def _windows(lines: Column, min_words: int) -> Column:
-    """For each line the shortest run from there that has ``min_words`` words, if there is one."""
-    empty = F.struct(
-        F.lit(0).alias("words"), F.lit(-1).alias("last"), F.lit(42).cast("long").alias("run"),
-        F.lit(None).cast("long").alias("fingerprint"),
-    )
+    """For each line the shortest runs from there, and up to there, that have ``min_words`` words."""
 
     def add(run: Column, line: Column) -> Column:
         longer = F.struct(
             (run["words"] + line["words"]).alias("words"),
-            line["at"].alias("last"),
+            line["at"].alias("end"),
             F.xxhash64(run["run"], line["hash"]).alias("run"),
             F.least(run["fingerprint"], line["hash"]).alias("fingerprint"),
         )
         return F.when(run["words"] >= min_words, run).otherwise(longer)
 
-    runs = F.transform(
-        lines,
-        lambda line, k: F.struct(
-            line["at"].alias("first"), F.aggregate(F.slice(lines, k + 1, min_words), empty, add).alias("run")
-        ),
-    )
-    return F.filter(runs, lambda x: x["run"]["words"] >= min_words)
+    def shortest(near: Column, seed: int) -> Column:
+        """The run of the first lines of ``near``; another seed keeps both directions' hashes apart."""
+        empty = F.struct(
+            F.lit(0).alias("words"), F.lit(-1).alias("end"), F.lit(seed).cast("long").alias("run"),
+            F.lit(None).cast("long").alias("fingerprint"),
+        )
+        return F.aggregate(near, empty, add)
+
+    def window(first: Column, last: Column, run: Column, words: Column) -> Column:
+        return F.struct(
+            first.alias("first"), last.alias("last"), run["run"].alias("run"), run["fingerprint"].alias("fingerprint"),
+            words.alias("words"),
+        )
+
+    def onward(line: Column, k: Column) -> Column:
+        run = F.array(shortest(F.slice(lines, k + 1, min_words), 42))
+        return F.transform(run, lambda r: window(line["at"], r["end"], r, r["words"]))[0]
+
+    def back(line: Column, k: Column) -> Column:
+        before = F.slice(lines, F.greatest(k + 2 - min_words, F.lit(1)), F.least(k + 1, F.lit(min_words)))
+        run = F.array(shortest(F.reverse(before), 43))
+        # With enough words before its last line, it is not the shortest run from its first line.
+        return F.transform(run, lambda r: window(r["end"], line["at"], r, r["words"] - line["words"]))[0]
+
+    return F.filter(F.concat(F.transform(lines, onward), F.transform(lines, back)), lambda w: w["words"] >= min_words)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -63,9 +78,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         docs.where("text IS NOT NULL")
         .select("doc_id", F.xxhash64("text").alias("text_hash"), _filled_lines(F.col("text")).alias("filled"))
         .select("doc_id", "text_hash", F.explode(_windows(F.col("filled"), min_words)).alias("w"))
-        .select(
-            "doc_id", "text_hash", "w.first", "w.run.last", "w.run.fingerprint", F.col("w.run.run").alias("run"),
-        ),
+        .select("doc_id", "text_hash", "w.first", "w.last", "w.fingerprint", "w.run"),
         "line-windows",
     )
     place = F.struct("doc_id", "text_hash", "first")

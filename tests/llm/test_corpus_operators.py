@@ -108,27 +108,41 @@ def test_shards_are_near_equal_and_slots_gapless(docs, empty, texts):
     assert kd_shards(empty, ["n_chars"], 100).count() == 0
 
 
-def test_line_dedup(docs, empty, texts):
-    def runs(lines, at):
-        filled = [k for k in range(at, len(lines)) if lines[k].strip(" ")]
-        words = np.cumsum([len(lines[k].strip(" ").split()) for k in filled])
-        last = int(np.searchsorted(words, 50))
-        return filled[: last + 1] if filled[:1] == [at] and last < len(filled) else []
-
+def _without_repeated_lines(texts: list[str | None]) -> dict[int, str | None]:
+    """Each text without the lines of any run of 50 words or more that starts earlier too."""
     seen, expected = set(), {}
     for k, text in enumerate(texts):
         lines, gone = (text or "").split("\n"), set()
-        for at in range(len(lines)):
-            if run := runs(lines, at):
-                key = tuple(lines[x].strip(" ") for x in run)
-                gone |= set(range(run[0], run[-1] + 1)) if key in seen else set()
-                seen.add(key)
+        filled = [at for at, line in enumerate(lines) if line.strip(" ")]
+        for a in range(len(filled)):
+            for b in range(a, len(filled)):
+                run = tuple(lines[at].strip(" ") for at in filled[a : b + 1])
+                if sum(len(line.split()) for line in run) >= 50:
+                    gone |= set(range(filled[a], filled[b] + 1)) if run in seen else set()
+                    seen.add(run)
         expected[k] = text if text is None else "\n".join(x for at, x in enumerate(lines) if at not in gone)
+    return expected
+
+
+def test_line_dedup(docs, empty, texts):
     out = line_dedup(docs)
-    assert {r.doc_id: r.text for r in out.collect()} == expected and out.columns == [*docs.columns, "removed_lines"]
+    assert {r.doc_id: r.text for r in out.collect()} == _without_repeated_lines(texts)
+    assert out.columns == [*docs.columns, "removed_lines"]
     assert line_dedup(empty).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_last_line(spark):
+    chance = random.Random(11)
+    passages = [[_words(chance, n) for n in sizes] for sizes in ((30, 30, 10), (10, 30, 30), (5, 60, 5, 1), (20, 20, 9))]
+    passages += [[_words(chance, chance.randint(1, 40)) for _ in range(12)] for _ in range(10)]
+    texts = ["\n".join([_words(chance, 7), *p, "", _words(chance, 45)]) for p in passages for _ in range(2)]
+    texts += ["\n".join(p[a : a + 6]) for p in passages for a in (0, 3)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup(rows).collect()}
+    assert got == _without_repeated_lines(texts)
+    assert len(got[1].split()) == 7 + 45
+
+
 def test_secrets_and_their_owners(spark):
     # Credentials made up for the test.
     key, copied = "0f" * 20, "AKIA" + "Q7" * 10
