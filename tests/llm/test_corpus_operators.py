@@ -187,6 +187,14 @@ def test_near_copies(docs, empty, texts):
     assert similar_documents(empty).count() == 0
 
 
+def test_short_texts_and_their_truncated_copies_are_linked(spark):
+    chance = random.Random(13)
+    texts = [_words(chance, 17 + k % 7) for k in range(700)]
+    rows = [(2 * k + cut, text.rsplit(" ", 2)[0] if cut else text) for k, text in enumerate(texts) for cut in (0, 1)]
+    out = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_benchmark_passages(spark, docs, empty):
     chance = random.Random(9)
     items = [_words(chance, n) for n in (12, 30, 55)]
