@@ -10,7 +10,9 @@ share one, so a corpus has some thirty times fewer anchors than strings.
 2. Anchors found only once in the corpus are set aside; their strings have no
    equal.
 3. The others meet by hash, each with the bytes that its strings cover.  There,
-   every string is compared, and all but its first occurrence are marked.
+   every string is compared, and all but its first occurrence are marked.  Where
+   very many documents share an anchor, its strings are reduced to the first of
+   their kind in each slice of the corpus and meet by their own hash instead.
 4. The marks go back to their documents, where the bytes they cover are cut.
 """
 
@@ -35,6 +37,7 @@ PLACE_BITS = np.uint64(30)
 SLICE_BYTES = 2 << 20
 BUCKET_ANCHORS = 500_000
 BUCKET_CONTEXTS = 50_000
+BUCKET_STRINGS = 2_000_000
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -113,8 +116,8 @@ def _copies(docs: DataFrame, length: int) -> DataFrame:
     return texts.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(0).cast("long").alias("start"), "stop")
 
 
-def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, places``: anchors of a document whose hash occurs elsewhere too."""
+def _repeated_anchors(docs: DataFrame, length: int, common: int) -> DataFrame:
+    """``doc_id, places, common``: anchors whose hash occurs elsewhere too, and those with over ``common`` occurrences."""
     names = ["bucket", "doc_ids", "hashes", "owners", "places"]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, int(-(-size // (PIECE * BUCKET_ANCHORS))))
@@ -137,24 +140,26 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(x, "<u8") for x in rows["hashes"]]
         every = np.sort(np.concatenate(parts))
-        repeated = np.unique(every[1:][every[1:] == every[:-1]])
+        repeated, others = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
         found = []
         for hashes, doc_ids, owners, places in zip(parts, rows["doc_ids"], rows["owners"], rows["places"]):
             near = np.searchsorted(repeated, hashes)
             hit = np.append(repeated, np.uint64(0))[near] == hashes if len(repeated) else np.zeros(len(hashes), dtype=bool)
             owners = np.frombuffer(doc_ids, "<i8")[np.frombuffer(owners, "<u4")[hit]]
-            found.append(pd.DataFrame({"doc_id": owners, "place": np.frombuffer(places, "<u4")[hit].astype("<i4")}))
+            places = np.frombuffer(places, "<u4")[hit].astype("<i4")
+            found.append(pd.DataFrame({"doc_id": owners, "place": places, "often": others[near[hit]] >= common}))
         return pd.concat(found).sort_values("doc_id")
 
     sent = docs.mapInArrow(send, "bucket long, doc_ids binary, hashes binary, owners binary, places binary")
-    answers = sent.groupBy("bucket").applyInPandas(answer, "doc_id long, place int")
-    return answers.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    answers = sent.groupBy("bucket").applyInPandas(answer, "doc_id long, place int, often boolean")
+    return answers.groupBy("doc_id").agg(
+        F.collect_list(F.when(~F.col("often"), F.col("place"))).alias("places"),
+        F.collect_list(F.when(F.col("often"), F.col("place"))).alias("common"),
+    )
 
 
-def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+def _repeats(docs: DataFrame, shared: DataFrame, length: int, count: int) -> DataFrame:
     """``doc_id, start, stop``: strings that start in start..stop-1 occur earlier."""
-    shared = stored(shared, "repeated-anchors")
-    count = shared.agg(F.sum(F.size("places"))).first()[0] or 0
     buckets = max(1, -(-count // BUCKET_CONTEXTS))
     reach = length - PIECE  # bytes before an anchor that its strings may cover
     context = reach + length
@@ -212,7 +217,106 @@ def _repeats(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     return sent.groupBy("bucket").applyInPandas(compare, "doc_id long, start long, stop long")
 
 
-def substring_dedup(docs: DataFrame, length: int = 100) -> DataFrame:
+def _pack(doc_ids: np.ndarray, start: np.ndarray) -> bytes:
+    """Places of strings; in ascending order they pack best."""
+    return zstandard.compress(np.diff(np.stack([doc_ids, start]).astype("<i8"), axis=1, prepend=0).tobytes(), 1)
+
+
+def _unpack(places: list[bytes]) -> np.ndarray:
+    """Documents and starts of all strings in ``places``."""
+    return np.concatenate(
+        [np.cumsum(np.frombuffer(zstandard.decompress(x), "<i8").reshape(2, -1), axis=1) for x in places], axis=1
+    )
+
+
+def _later(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which strings equal the one before them in ``order``."""
+    later = np.zeros(len(strings), dtype=bool)
+    later[order[1:]] = strings[order[1:]] == strings[order[:-1]]
+    return later
+
+
+def _dealt_strings(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
+    """``bucket, slice, strings, places``: strings around repeated anchors, dealt by their own hash.
+
+    Of equal strings in a slice of the corpus only the first is dealt; the places
+    of the others come in a row without strings.
+    """
+    names = ["bucket", "slice", "strings", "places"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                part = part.take(pc.sort_indices(part.column(0)))
+                raw, starts = text_buffer(part.column(1))
+                _, place, first, last = anchors(raw, starts, length)
+                wanted = np.zeros(len(raw) + 1, dtype=bool)
+                places = part.column(2)
+                wanted[np.repeat(starts[:-1], pc.list_value_length(places)) + places.flatten().to_numpy()] = True
+                kept = wanted[place]
+                inside = np.zeros(len(raw) + 1, dtype=np.int8)
+                inside[first[kept]] += 1
+                inside[last[kept] + 1] -= 1
+                at = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
+                if not len(at):
+                    continue
+                strings = _piece_hashes(raw, length)[at]
+                owner = np.searchsorted(starts, at, side="right") - 1
+                doc_ids, start = part.column(0).to_numpy(zero_copy_only=False)[owner], at - starts[owner]
+                label = int(doc_ids[0])
+                later = _later(strings, np.argsort(strings, kind="stable"))
+                if later.any():
+                    yield _row(names, label % buckets, label, b"", _pack(doc_ids[later], start[later]))
+                strings, doc_ids, start = strings[~later], doc_ids[~later], start[~later]
+                bucket = ((strings >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                strings, doc_ids, start = strings[order], doc_ids[order], start[order]
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                for k in np.flatnonzero(np.diff(edges)).tolist():
+                    a, b = edges[k], edges[k + 1]
+                    yield _row(names, k, label, strings[a:b].tobytes(), _pack(doc_ids[a:b], start[a:b]))
+
+    return docs.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(
+        send, "bucket long, slice long, strings binary, places binary"
+    )
+
+
+def _common_repeats(docs: DataFrame, shared: DataFrame, length: int, count: int) -> DataFrame:
+    """The same as ``_repeats``, for anchors with too many occurrences to meet in one place."""
+    buckets = max(1, -(-count * (length - PIECE + 2) // (2 * BUCKET_STRINGS)))  # anchors change twice in such a stretch
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        known, rows = rows[rows["strings"].str.len() == 0], rows[rows["strings"].str.len() > 0]
+        found = [known[["slice", "places"]]]
+        if len(rows):
+            strings = np.frombuffer(b"".join(rows["strings"]), "<u8")
+            doc_ids, start = _unpack(rows["places"].tolist())
+            later = _later(strings, np.lexsort((doc_ids, strings)))
+            ends = np.cumsum(rows["strings"].str.len().to_numpy() // 8).tolist()
+            marks = [_pack(doc_ids[a:b][later[a:b]], start[a:b][later[a:b]]) for a, b in zip([0, *ends[:-1]], ends)]
+            some = [bool(later[a:b].any()) for a, b in zip([0, *ends[:-1]], ends)]
+            found.append(pd.DataFrame({"slice": rows["slice"], "places": marks})[some])
+        return pd.concat(found)
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places in batch.column(0).to_pylist():
+                doc_ids, start = _unpack(places)
+                order = np.lexsort((start, doc_ids))
+                doc_ids, start = doc_ids[order], start[order]
+                new = np.flatnonzero(np.concatenate([[True], (np.diff(doc_ids) != 0) | (np.diff(start) != 1)]))
+                stop = start[np.append(new[1:], len(start)) - 1] + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids[new]), pa.array(start[new]), pa.array(stop)], ["doc_id", "start", "stop"]
+                )
+
+    marks = _dealt_strings(docs, shared, length, buckets).groupBy("bucket").applyInPandas(compare, "slice long, places binary")
+    return marks.groupBy("slice").agg(F.collect_list("places").alias("places")).select("places").mapInArrow(
+        join_up, "doc_id long, start long, stop long"
+    )
+
+
+def substring_dedup(docs: DataFrame, length: int = 100, common: int = 20_000) -> DataFrame:
     """Cut each byte that lies in a ``length``-byte string which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the
@@ -220,6 +324,9 @@ def substring_dedup(docs: DataFrame, length: int = 100) -> DataFrame:
     span documents.  A null text is empty.  ``doc_id`` must be an integer that no
     two rows share; rows without one are left out.
 
+    Anchors that occur more than ``common`` times are compared string by string;
+    the result does not depend on it.
+
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: the text's bytes,
     those cut, in how many runs, and the checksum of the rest.
     """
@@ -228,8 +335,13 @@ def substring_dedup(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     long = docs.where(F.octet_length("text") >= length)
     copies = stored(_copies(long, length), "copied-texts")
-    shared = _repeated_anchors(long, length).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
-    runs = _repeats(long, shared, length).unionByName(copies)
+    shared = _repeated_anchors(long, length, common).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    shared = stored(shared, "repeated-anchors")
+    few, many = (n or 0 for n in shared.agg(F.sum(F.size("places")), F.sum(F.size("common"))).first())
+    runs = _repeats(long, shared.select("doc_id", "places").where(F.size("places") > 0), length, few).unionByName(copies)
+    if many:
+        often = shared.select("doc_id", F.col("common").alias("places")).where(F.size("common") > 0)
+        runs = runs.unionByName(_common_repeats(long, often, length, many))
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from clinicflow.llm.line_dedup import line_dedup
 from clinicflow.llm.ngram_join import similar_documents
 from clinicflow.llm.packing import pack_documents
 from clinicflow.llm.secret_scan import secret_scan
-from clinicflow.llm.substring_dedup import substring_dedup
+from clinicflow.llm.substring_dedup import _dealt_strings, _repeated_anchors, substring_dedup
 from clinicflow.llm.token_counts import token_counts
 from clinicflow.llm.tokenizer import tokenizer
 from clinicflow.llm.topk_search import top_k
@@ -168,9 +168,20 @@ def test_substring_dedup(docs, empty, texts):
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         expected[k] = (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     assert {r.doc_id: tuple(r)[1:] for r in substring_dedup(docs).collect()} == expected
+    assert {r.doc_id: tuple(r)[1:] for r in substring_dedup(docs, common=3).collect()} == expected
     assert substring_dedup(empty).count() == 0
 
 
+def test_strings_around_a_common_passage_are_spread_evenly(spark):
+    chance = random.Random(17)
+    passage = _words(chance, 12)
+    rows = [(k, f"{_words(chance, 30)} {passage} {_words(chance, 30)}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    dealt = _dealt_strings(docs, _repeated_anchors(docs, 100, 1000).select("doc_id", "places"), 100, 8).groupBy("bucket")
+    sizes = [r.n for r in dealt.agg(F.sum(F.length("strings")).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_near_copies(docs, empty, texts):
     sets = []
     for text in texts:
