@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm.centroid_clusters import centroid_clusters
 from clinicflow.llm.decontamination import benchmark_matches
 from clinicflow.llm.kd_sharding import kd_shards
 from clinicflow.llm.language_id import fit_languages, identify_languages
@@ -70,6 +71,12 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 100 = 0"), vectors, "vec_id", "vector", k=10)
 
 
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All 64-component vectors in 16 clusters, after three rounds of k-means."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding"), 64.0).alias("vector"))
+    return centroid_clusters(vectors, dimension=64, clusters=16, rounds=3)
+
+
 def held_out() -> Column:
     """Documents that no model learns from: a third, by the checksum of their id."""
     return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
