@@ -15,6 +15,7 @@ from clinicflow.llm.line_dedup import line_dedup
 from clinicflow.llm.ngram_join import similar_documents
 from clinicflow.llm.packing import pack_documents
 from clinicflow.llm.secret_scan import secret_scan
+from clinicflow.llm.set_sketches import sketched_near_copies
 from clinicflow.llm.substring_dedup import substring_dedup
 from clinicflow.llm.token_counts import token_counts
 from clinicflow.llm.topk_search import scaled, top_k
@@ -101,6 +102,11 @@ def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(table(spark, folder, "documents"))
 
 
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document: three-word shingles, similarity of 0.85 or more."""
+    return sketched_near_copies(table(spark, folder, "documents"), words=3, percent=85)
+
+
 def cut_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier."""
     return substring_dedup(table(spark, folder, "documents"))
