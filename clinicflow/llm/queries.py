@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.centroid_clusters import centroid_clusters
+from clinicflow.llm.collocations import collocations
 from clinicflow.llm.decontamination import benchmark_matches
 from clinicflow.llm.kd_sharding import kd_shards
 from clinicflow.llm.language_id import fit_languages, identify_languages
@@ -102,6 +103,11 @@ def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(table(spark, folder, "documents"))
 
 
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that stick together most, for each language."""
+    return collocations(table(spark, folder, "documents"), longest=3, least=10, best=2000, absorbed=50)
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document: three-word shingles, similarity of 0.85 or more."""
     return sketched_near_copies(table(spark, folder, "documents"), words=3, percent=85)
