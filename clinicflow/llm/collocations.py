@@ -190,7 +190,7 @@ def _spelt(phrases: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def collocations(
-    docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, absorbed: int = 50, shards: int = 3
+    docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, absorbed: int = 50, shards: int = 2
 ) -> DataFrame:
     """The phrases of 2 to ``longest`` words that stick together most, for each language.
 
@@ -204,6 +204,9 @@ def collocations(
     spelling: ``lang, rank, phrase, a, l, r, n, score``; ``n`` counts the language's
     words.  Documents without a language form one of their own, ``und``; null texts
     are empty.  An empty table gives an empty result.
+
+    With more ``shards`` longer phrases start earlier, but all counts so far are
+    merged more often.
     """
     rows = _in_shards(docs, shards)
     known = _frequent(rows, least, longest, shards)
