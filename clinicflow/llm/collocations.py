@@ -147,7 +147,9 @@ def _frequent(rows: DataFrame, least: int, longest: int, shards: int) -> DataFra
 
         found = rows.where(F.col("shard") == turn % shards).select("lang", "words").mapInArrow(count, COUNTS)
         found = found if counts is None else counts.unionByName(found)
-        found = found.groupBy("lang", "phrase").agg(F.min("start").alias("start"), F.sum("n").alias("n"))
+        # Each slice's counts are summed up already, and slices share few phrases: merging pays after the shuffle.
+        merged = found.repartition("lang", "phrase").groupBy("lang", "phrase")
+        found = merged.agg(F.min("start").alias("start"), F.sum("n").alias("n"))
         turn += 1
         # Of phrases that have had their full round only the frequent ones are kept.
         counts = stored(found.where((F.col("n") >= least) | (F.col("start") + shards > turn)), "phrase-counts")
@@ -190,7 +192,7 @@ def _spelt(phrases: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def collocations(
-    docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, absorbed: int = 50, shards: int = 2
+    docs: DataFrame, longest: int = 3, least: int = 10, best: int = 2000, absorbed: int = 50, shards: int = 3
 ) -> DataFrame:
     """The phrases of 2 to ``longest`` words that stick together most, for each language.
 
