@@ -106,8 +106,8 @@ def _hhmm(ts: Column) -> Column:
 
 
 def place_in_slots(appointments: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Each current appointment with the location of its provider's slot that
-    contains it (smallest schedule id when several do; NULL when none)."""
+    """Each current appointment with its provider's slot that contains it:
+    ``schedule_id`` (the smallest when several do; NULL when none) and ``location``."""
     appts = latest_appointments(
         appointments, "appointment_id", "patient_id", "provider_id", "appointment_date", "start_time", "end_time"
     ).select(
@@ -128,7 +128,7 @@ def place_in_slots(appointments: DataFrame, schedules: DataFrame) -> DataFrame:
     best = matched.groupBy("appointment_id", "patient_id").agg(
         F.min(F.when(F.col("schedule_id").isNotNull(), F.struct("schedule_id", "location"))).alias("_slot")
     )
-    return best.select("appointment_id", "patient_id", F.col("_slot.location").alias("location"))
+    return best.select("appointment_id", "patient_id", "_slot.schedule_id", "_slot.location")
 
 
 def patients_by_location(appointments: DataFrame, providers: DataFrame) -> DataFrame:

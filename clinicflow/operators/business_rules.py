@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_date, norm_code, row_key
 from clinicflow.operators.analytics import place_in_slots
-from clinicflow.operators.derive import expand_schedules
 from clinicflow.sources.reader import latest_appointments
 
 PEDIATRICS_CODE = "PED"
@@ -51,7 +50,7 @@ def audit_business_rules(
     * ``future_completion`` — a COMPLETED appointment dated after ``as_of``;
     * ``booked_before_creation`` — an appointment dated before the day it was created;
     * ``minor_outside_pediatrics`` — a patient under 18 booked outside Pediatrics;
-    * ``outside_schedule`` — an appointment in no slot of its provider's weekly schedule;
+    * ``outside_schedule`` — an appointment in no active slot of its provider's weekly schedule;
     * ``inactive_patient_booked`` — an inactive patient booked within 30 days before ``as_of``;
     * ``overlapping_booking`` — an appointment overlapping another of the same provider;
     * ``provider_without_schedule`` — an active provider with no active weekly slot;
@@ -78,39 +77,30 @@ def audit_business_rules(
     flags.append(_flag(completed.join(visit_diagnoses.select("visit_id"), "visit_id", "left_anti"),
                        "visits", "visit_without_diagnosis", "visit_id"))
 
-    flags.append(_flag(latest.where((F.col("_status") == "CANCELLED") & F.col("notes").isNull()),
-                       "appointments", "cancelled_without_note", "appointment_id"))
-
-    first_policy = patient_insurance.groupBy("patient_id").agg(F.min("effective_date").alias("_first_policy"))
-    flags.append(_flag(latest.join(first_policy, "patient_id").where(
-        F.col("appointment_date") < F.col("_first_policy")), "appointments", "policy_after_appointment",
-        "appointment_id"))
-
-    flags.append(_flag(latest.where((F.col("_status") == "COMPLETED") & (F.col("appointment_date") > day)),
-                       "appointments", "future_completion", "appointment_id"))
-    flags.append(_flag(latest.where(F.col("appointment_date") < F.to_date(F.col("created_date"))),
-                       "appointments", "booked_before_creation", "appointment_id"))
-
+    # All rules on single appointments in one pass.
+    first_policy = patient_insurance.groupBy("patient_id").agg(F.min("effective_date").alias("first_policy"))
+    people = patients.select("patient_id", "date_of_birth", norm_code(F.col("is_active")).alias("patient_active"))
     codes = providers.select("provider_id", "specialty_id").join(
-        specialties.select("specialty_id", norm_code(F.col("specialty_code")).alias("_code")), "specialty_id"
-    ).select("provider_id", "_code")
-    births = patients.select("patient_id", "date_of_birth")
-    age = F.floor(F.datediff(F.col("appointment_date"), F.col("date_of_birth")) * 4 / 1461)
-    flags.append(_flag(
-        latest.join(births, "patient_id").join(codes, "provider_id").where(
-            (age < ADULT_AGE) & (F.col("_code") != PEDIATRICS_CODE)),
-        "appointments", "minor_outside_pediatrics", "appointment_id"))
-
-    placed = place_in_slots(appointments, expand_schedules(providers))
-    flags.append(_flag(placed.where(F.col("location").isNull()), "appointments", "outside_schedule",
-                       "appointment_id"))
-
-    inactive = patients.where(norm_code(F.col("is_active")) == "N").select("patient_id")
-    recent = latest.where((F.to_date(F.col("appointment_date")) >= F.date_sub(day, RECENT_DAYS))
-                          & (F.to_date(F.col("appointment_date")) <= day))
-    flags.append(_flag(recent.join(inactive, "patient_id", "left_semi"), "appointments",
-                       "inactive_patient_booked", "appointment_id"))
-
+        specialties.select("specialty_id", norm_code(F.col("specialty_code")).alias("code")), "specialty_id"
+    ).select("provider_id", "code")
+    status, on = F.col("_status"), F.col("appointment_date")
+    age = F.floor(F.datediff(on, F.col("date_of_birth")) * 4 / 1461)
+    broken = {
+        "cancelled_without_note": (status == "CANCELLED") & F.col("notes").isNull(),
+        "policy_after_appointment": on < F.col("first_policy"),
+        "future_completion": (status == "COMPLETED") & (on > day),
+        "booked_before_creation": on < F.to_date("created_date"),
+        "minor_outside_pediatrics": (age < ADULT_AGE) & (F.col("code") != PEDIATRICS_CODE),
+        "inactive_patient_booked": (F.col("patient_active") == "N") & on.between(F.date_sub(day, RECENT_DAYS), day),
+    }
+    known = latest.join(first_policy, "patient_id", "left").join(people, "patient_id", "left").join(codes, "provider_id", "left")
+    names = F.array_compact(F.array(*[F.when(rule, F.lit(f"rule:{name}")) for name, rule in broken.items()]))
+    flags.append(known.select(
+        F.lit("appointments").alias("table_name"), F.explode(names).alias("rule"), row_key(F.col("appointment_id")).alias("row_key")
+    ))
+
+    placed = place_in_slots(appointments, provider_schedules.where(active))
+    flags.append(_flag(placed.where("schedule_id IS NULL"), "appointments", "outside_schedule", "appointment_id"))
     flags.append(_flag(overlapping_ids(latest), "appointments", "overlapping_booking", "appointment_id"))
 
     out = flags[0]

@@ -178,22 +178,10 @@ def fact_visits(
     )
 
 
-def fact_bills_monthly(
-    bills: DataFrame,
-    patient_insurance: DataFrame,
-    dim_patient: DataFrame,
-    dim_insurance: DataFrame,
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """Monthly billing snapshot per patient and bill month.
-
-    Bills are aggregated per (patient, month) first (map-side partial sums),
-    then joined to the current patient version and primary plan.  Keys run in
-    (month, patient) order, continuing from the largest existing key; a later
-    load adds only (patient_id, month) pairs not yet present.
-    """
+def monthly_billing(bills: DataFrame) -> DataFrame:
+    """Counts and sums of bills per ``patient_id`` and ``year_month``."""
     status = F.col("bill_status")
-    monthly = (
+    return (
         bills.withColumn("year_month", year_month(F.col("bill_date")))
         .groupBy("patient_id", "year_month")
         .agg(
@@ -208,17 +196,16 @@ def fact_bills_monthly(
             count_when(status == "OVERDUE").alias("bills_overdue_count"),
         )
     )
-    base = 0
-    if existing is not None:
-        loaded = existing.join(dim_patient.select("patient_key", "patient_id"), "patient_key").select(
-            "patient_id", "year_month"
-        )
-        monthly = monthly.join(loaded, ["patient_id", "year_month"], "left_anti")
-        base = max_key(existing, "bill_key")
+
+
+def billing_rows(
+    monthly: DataFrame, patient_insurance: DataFrame, dim_patient: DataFrame, dim_insurance: DataFrame
+) -> DataFrame:
+    """Monthly billing joined to the current patient version and primary plan: snapshot rows with ``patient_id``, without key."""
     joined = monthly.join(current_keys(dim_patient, "patient_id", "patient_key"), "patient_id").join(
         plan_keys(patient_insurance, dim_insurance), "patient_id", "left"
     )
-    shaped = joined.select(
+    return joined.select(
         "year_month",
         date_key(F.last_day(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))))).alias("date_key"),
         "patient_id",
@@ -228,6 +215,31 @@ def fact_bills_monthly(
         "total_patient_responsibility", "total_paid_amount", "bills_paid_count",
         "bills_partial_count", "bills_pending_count", "bills_overdue_count",
     )
+
+
+def fact_bills_monthly(
+    bills: DataFrame,
+    patient_insurance: DataFrame,
+    dim_patient: DataFrame,
+    dim_insurance: DataFrame,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """Monthly billing snapshot per patient and bill month.
+
+    Bills are aggregated per (patient, month) first (map-side partial sums),
+    then joined to the current patient version and primary plan.  Keys run in
+    (month, patient) order, continuing from the largest existing key; a later
+    load adds only (patient_id, month) pairs not yet present.
+    """
+    monthly = monthly_billing(bills)
+    base = 0
+    if existing is not None:
+        loaded = existing.join(dim_patient.select("patient_key", "patient_id"), "patient_key").select(
+            "patient_id", "year_month"
+        )
+        monthly = monthly.join(loaded, ["patient_id", "year_month"], "left_anti")
+        base = max_key(existing, "bill_key")
+    shaped = billing_rows(monthly, patient_insurance, dim_patient, dim_insurance)
     keyed = assign_keys(shaped, ["year_month", "patient_id"], "bill_key", base=base)
     return keyed.select(*FACT_BILL_COLUMNS)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import AMOUNT, count_when, norm_code
+from clinicflow.functions.columns import AMOUNT, as_date, count_when, norm_code
 
 
 def reconcile_claims(bills: DataFrame, claims: DataFrame) -> DataFrame:
@@ -42,13 +44,29 @@ def reconcile_claims(bills: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals(entries: DataFrame, **amounts: Column) -> DataFrame:
+    """Add running totals of ``amounts`` for each patient, by date, then bill, a charge before its payment.
+
+    A day's entries are added up on top of the totals of the days before, so one
+    patient with very many bills is spread over many tasks.
+    """
+    entries = entries.withColumns({f"_{name}": amount for name, amount in amounts.items()})
+    days = entries.groupBy("patient_id", "entry_date").agg(*[F.sum(f"_{name}").alias(f"_{name}_day") for name in amounts])
+    earlier = Window.partitionBy("patient_id").orderBy("entry_date").rowsBetween(Window.unboundedPreceding, -1)
+    brought = [F.coalesce(F.sum(f"_{name}_day").over(earlier), F.lit(0)).alias(f"_{name}_before") for name in amounts]
+    so_far = Window.partitionBy("patient_id", "entry_date").orderBy("bill_id", "entry").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    joined = entries.join(days.select("patient_id", "entry_date", *brought), ["patient_id", "entry_date"])
+    totals = {name: (F.col(f"_{name}_before") + F.sum(f"_{name}").over(so_far)).cast(AMOUNT) for name in amounts}
+    return joined.withColumns(totals).select(*[c for c in entries.columns if c[1:] not in amounts], *amounts)
+
+
 def patient_account_ledger(bills: DataFrame) -> DataFrame:
     """Charges and payments of every patient with the balance after each.
 
     Written-off bills are left out, as nothing is owed on them.  Entries go by
-    date, then bill, a charge before its payment.  A day's entries are added up
-    on top of the balance of the days before, so one patient with very many
-    bills is spread over many tasks.
+    date, then bill, a charge before its payment.
     """
     owed = bills.where(~norm_code(F.col("bill_status")).eqNullSafe("WRITTEN_OFF"))
     charge = F.struct(
@@ -62,15 +80,52 @@ def patient_account_ledger(bills: DataFrame) -> DataFrame:
     rows = F.when(F.col("paid_amount") != 0, F.array(charge, payment)).otherwise(F.array(charge))
     entries = owed.select("patient_id", "bill_id", F.explode(rows).alias("e")).select("patient_id", "bill_id", "e.*")
 
-    days = entries.groupBy("patient_id", "entry_date").agg(F.sum("amount").alias("day_amount"))
-    earlier = Window.partitionBy("patient_id").orderBy("entry_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("patient_id", "entry_date", F.sum("day_amount").over(earlier).alias("brought_forward"))
-    so_far = Window.partitionBy("patient_id", "entry_date").orderBy("bill_id", "entry").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    return _with_totals(entries, balance=F.col("amount")).select(
+        "patient_id", "entry_date", "bill_id", "entry", "amount", "balance"
+    )
+
+
+#: Width of the ranges of running totals in which charges look for their last payment.
+RANGE_AMOUNT = 10_000
+
+
+def allocate_payments(ledger: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Pay each patient's oldest charges first: what is open on every charge, and when it was settled.
+
+    ``ledger`` is a :func:`patient_account_ledger`; what counts is the sign of an
+    amount.  A charge spans a range of the patient's total charges.  The credit that
+    pays its last cent is the first one up to which credits reach the end of that
+    range.  Returns one row per charge; ``settled_on`` is NULL while anything is open.
+    """
+    zero, amount = F.lit(0).cast("decimal(10,2)"), F.col("amount")
+    flows = _with_totals(ledger.where("amount <> 0"), charged=F.greatest(amount, zero), credited=F.greatest(-amount, zero))
+    is_credit = amount < 0
+    reach = F.when(is_credit, F.col("credited")).otherwise(F.col("charged"))
+    flows = flows.withColumns({"reach": reach, "part": F.floor(reach / RANGE_AMOUNT), "is_credit": is_credit})
+    flows = flows.withColumn("paid_on", F.when(is_credit, F.col("entry_date")))
+
+    # The next credit within the range, else the first one of a later range.
+    backwards = Window.partitionBy("patient_id", "part").orderBy(F.desc("reach"), F.desc("is_credit"))
+    within = F.last("paid_on", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    parts = flows.groupBy("patient_id", "part").agg(
+        F.min_by("entry_date", F.when(F.col("is_credit"), F.col("reach"))).alias("first_paid_on"),
+        F.max("credited").alias("credited_so_far"),
+    )
+    later = Window.partitionBy("patient_id").orderBy(F.desc("part"))
+    parts = parts.select(
+        "patient_id", "part",
+        F.last("first_paid_on", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("later_paid_on"),
+        F.max("credited_so_far").over(Window.partitionBy("patient_id")).alias("all_credits"),
     )
-    balance = F.coalesce("brought_forward", F.lit(0)) + F.sum("amount").over(so_far)
-    return entries.join(days, ["patient_id", "entry_date"]).select(
-        "patient_id", "entry_date", "bill_id", "entry", "amount", balance.cast(AMOUNT).alias("balance")
+    charges = flows.withColumn("within", within).where(~F.col("is_credit")).join(parts, ["patient_id", "part"])
+    still_open = F.least(amount, F.greatest(F.col("charged") - F.col("all_credits"), zero)).cast(AMOUNT)
+    settled = F.greatest("entry_date", F.coalesce("within", "later_paid_on"))
+    until = F.coalesce("settled_on", F.lit(as_date(as_of)))
+    return charges.withColumn("open_amount", still_open).withColumn(
+        "settled_on", F.when(F.col("open_amount") == 0, settled)
+    ).select(
+        "patient_id", "bill_id", "entry", "entry_date", "amount", "open_amount", "settled_on",
+        F.greatest(F.datediff(until, "entry_date"), F.lit(0)).alias("days_open"),
     )
 
 

@@ -1,15 +1,16 @@
 """No-show risk: features known at booking time and a logistic model.
 
 Features per appointment, all as of its ``created_date``: lead time in
-days, weekday and hour, the patient's age, the service's, provider's and
-specialty's no-show rates among training rows (smoothed), and the patient's
-earlier appointments and outcomes dated before the booking was made.
-
-Patient history is an as-of lookup done without pairing appointments:
-outcomes are counted per (patient, day) and accumulated over days, and each
-booking reads the running totals of the last day strictly before its
-creation.  Per patient, every step is bounded by the number of distinct
-days, so a patient with a huge share of bookings stays cheap.
+days, weekday and hour, the patient's age, the patient's earlier appointments
+and outcomes, and the smoothed no-show rates of the service, provider and
+specialty.  Only outcomes dated before the booking was made count anywhere.
+
+History is an as-of lookup done without pairing appointments: outcomes are
+counted per (patient, day) and accumulated over days, and each booking reads
+the running totals of the last day strictly before its creation; likewise for
+services, providers and specialties.  Every step is bounded by the number of
+distinct days, so a patient or provider with a huge share of bookings stays
+cheap.
 """
 
 from __future__ import annotations
@@ -27,83 +28,68 @@ from clinicflow.functions.columns import as_date, norm_code
 from clinicflow.session import reliable_checkpoint
 from clinicflow.sources.reader import latest_appointments
 
-FOLDS = 5
-SMOOTHING = 20.0
+#: A rate starts as if so many outcomes with this share of no-shows were known.
+SMOOTHING, USUAL_SHARE = 20.0, 0.1
 HISTORY = ("prior_total", "prior_noshow", "prior_completed", "prior_cancelled")
+RATES = {"service_id": "service_rate", "provider_id": "provider_rate", "specialty_id": "specialty_rate"}
 FEATURES = [
     "lead_days", "log_lead", "weekday", "hour", "age", "service_rate", "provider_rate", "specialty_rate",
     "prior_total", "prior_noshow", "prior_completed", "prior_cancelled", "prior_noshow_share",
 ]
 
 
-def patient_history(appointments: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per booking ``(appointment_id, patient_id, created_date)``: counts of
-    the patient's current appointments on days before that of ``created_date``."""
+def earlier_outcomes(appointments: DataFrame, bookings: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Per booking ``(appointment_id, key, created_date)``: counts of current
+    appointments with the same ``key`` on days before that of ``created_date``."""
     status = norm_code(F.col("status"))
-    per_day = appointments.groupBy("patient_id", F.col("appointment_date").alias("day")).agg(
+    per_day = appointments.groupBy(key, F.col("appointment_date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count(F.when(status == "NO_SHOW", 1)).alias("n_noshow"),
         F.count(F.when(status == "COMPLETED", 1)).alias("n_completed"),
         F.count(F.when(status == "CANCELLED", 1)).alias("n_cancelled"),
     )
-    upto = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = per_day.select(
-        "patient_id", "day", F.lit(0).alias("kind"),
+        key, "day", F.lit(0).alias("kind"),
         *[F.sum(src).over(upto).alias(dst) for src, dst in zip(
             ("n_total", "n_noshow", "n_completed", "n_cancelled"), HISTORY)],
     )
     keyed = bookings.withColumn("day", F.date_sub(F.to_date("created_date"), 1))
-    asked = keyed.select("patient_id", "day").distinct().select(
-        "patient_id", "day", F.lit(1).alias("kind"), *[F.lit(None).cast("bigint").alias(h) for h in HISTORY]
+    asked = keyed.select(key, "day").distinct().select(
+        key, "day", F.lit(1).alias("kind"), *[F.lit(None).cast("bigint").alias(h) for h in HISTORY]
     )
-    order = Window.partitionBy("patient_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy(key).orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
     answered = running.unionByName(asked).select(
-        "patient_id", "day", "kind",
+        key, "day", "kind",
         *[F.coalesce(F.last(h, ignorenulls=True).over(order), F.lit(0)).alias(h) for h in HISTORY],
     ).where(F.col("kind") == 1).drop("kind")
-    return keyed.join(answered, ["patient_id", "day"], "left").select(
+    return keyed.join(answered, [key, "day"], "left").select(
         "appointment_id", *[F.coalesce(F.col(h), F.lit(0)).cast("double").alias(h) for h in HISTORY]
     )
 
 
-def with_rates(train: DataFrame, score: DataFrame, key: str, name: str, prior: float) -> tuple[DataFrame, DataFrame]:
-    """Add ``name``, the smoothed no-show rate of each row's ``key`` among training rows.
-
-    Training rows are dealt into folds, and each gets the rate of the other
-    folds, so that no row's own label is in its features.
-    """
-    fold = F.pmod(F.xxhash64("appointment_id"), F.lit(FOLDS))
-    rate = (F.coalesce("_shown", F.lit(0.0)) + F.lit(prior * SMOOTHING)) / (F.coalesce("_rows", F.lit(0)) + F.lit(SMOOTHING))
-    by_fold = train.groupBy(key, fold.alias("_fold")).agg(F.sum("label").alias("_shown"), F.count("*").alias("_rows"))
-    total = by_fold.groupBy(key).agg(F.sum("_shown").alias("_shown"), F.sum("_rows").alias("_rows"))
-    others = by_fold.join(total.toDF(key, "_all_shown", "_all_rows"), key).select(
-        key, "_fold", (F.col("_all_shown") - F.col("_shown")).alias("_shown"), (F.col("_all_rows") - F.col("_rows")).alias("_rows")
-    )
-    return (
-        train.withColumn("_fold", fold).join(others, [key, "_fold"], "left").withColumn(name, rate).drop("_fold", "_shown", "_rows"),
-        score.join(total, key, "left").withColumn(name, rate).drop("_shown", "_rows"),
-    )
-
-
 def noshow_features(appointments: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
     """Labelled current appointments (COMPLETED or NO_SHOW) with booking-time features."""
     latest = latest_appointments(
         appointments, "appointment_id", "patient_id", "provider_id", "service_id", "appointment_date", "start_time",
         "status", "created_date",
     )
+    latest = latest.join(providers.select("provider_id", "specialty_id").dropDuplicates(["provider_id"]), "provider_id", "left")
     labelled = latest.where(norm_code(F.col("status")).isin("COMPLETED", "NO_SHOW")).select(
-        "appointment_id", "patient_id", "provider_id", "service_id", "appointment_date", "start_time",
+        "appointment_id", "patient_id", "provider_id", "service_id", "specialty_id", "appointment_date", "start_time",
         "created_date", (norm_code(F.col("status")) == "NO_SHOW").cast("double").alias("label"),
     )
-    history = patient_history(latest, labelled.select("appointment_id", "patient_id", "created_date"))
+    history = earlier_outcomes(latest, labelled.select("appointment_id", "patient_id", "created_date"))
+    for key, name in RATES.items():
+        known = earlier_outcomes(latest, labelled.select("appointment_id", key, "created_date"), key)
+        rate = (F.col("prior_noshow") + USUAL_SHARE * SMOOTHING) / (F.col("prior_noshow") + F.col("prior_completed") + SMOOTHING)
+        history = history.join(known.select("appointment_id", rate.alias(name)), "appointment_id")
     births = patients.select("patient_id", "date_of_birth").dropDuplicates(["patient_id"])
-    specialty = providers.select("provider_id", "specialty_id").dropDuplicates(["provider_id"])
     return (
         labelled.join(history, "appointment_id", "left")
         .join(births, "patient_id", "left")
-        .join(specialty, "provider_id", "left")
         .select(
-            "appointment_id", "patient_id", "provider_id", "service_id", "specialty_id", "appointment_date", "label",
+            "appointment_id", "appointment_date", "label", *RATES.values(),
             F.datediff("appointment_date", F.to_date("created_date")).cast("double").alias("lead_days"),
             F.log1p(F.greatest(F.datediff("appointment_date", F.to_date("created_date")), F.lit(0)).cast("double"))
             .alias("log_lead"),
@@ -131,10 +117,6 @@ def noshow_risk_scores(
     feats = reliable_checkpoint(noshow_features(appointments, patients, providers))
     train = feats.where(F.col("appointment_date") < F.lit(as_date(train_before)))
     score = feats.where(F.col("appointment_date").between(F.lit(as_date(score_from)), F.lit(as_date(score_to))))
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    for key, name in (("service_id", "service_rate"), ("provider_id", "provider_rate"),
-                      ("specialty_id", "specialty_rate")):
-        train, score = with_rates(train, score, key, name, prior)
     # Rows missing a booking stamp or time get neutral zeros rather than NaN.
     train = train.fillna(0.0, subset=FEATURES)
     score = score.fillna(0.0, subset=FEATURES)

@@ -26,10 +26,19 @@ def provider_specialty_summary(
     current versions only.  Facts are aggregated per key pair before the
     dimension names are attached.
     """
-    per_pair = fact_appointments.groupBy("provider_key", "specialty_key").agg(*_outcome_counts())
+    return named_outcomes(provider_outcomes(fact_appointments), dim_provider, dim_specialty)
+
+
+def provider_outcomes(fact_appointments: DataFrame) -> DataFrame:
+    """Counts of appointment outcomes per provider version and specialty."""
+    return fact_appointments.groupBy("provider_key", "specialty_key").agg(*_outcome_counts())
+
+
+def named_outcomes(outcomes: DataFrame, dim_provider: DataFrame, dim_specialty: DataFrame) -> DataFrame:
+    """The provider summary from :func:`provider_outcomes`."""
     providers = dim_provider.where(F.col("current_flag") == "Y").select("provider_key", "provider_name")
     specialties = dim_specialty.select("specialty_key", "specialty_name")
-    return per_pair.join(providers, "provider_key").join(specialties, "specialty_key").select(
+    return outcomes.join(providers, "provider_key").join(specialties, "specialty_key").select(
         "provider_key", "specialty_key", "provider_name", "specialty_name", "total_appointments",
         "completed_count", "noshow_count", "cancelled_count",
         percent(F.col("completed_count"), F.col("total_appointments")).alias("completion_rate"),
@@ -39,44 +48,62 @@ def provider_specialty_summary(
 def monthly_visit_summary(fact_visits: DataFrame) -> DataFrame:
     """Visits per calendar month: distinct patient versions, visit count,
     average and total service amount."""
-    agg = fact_visits.groupBy("year_month").agg(
-        F.count_distinct("patient_key").alias("unique_patients"),
-        F.count(F.lit(1)).alias("total_visits"),
-        F.sum("total_service_amount").alias("_total"),
-        F.count("total_service_amount").alias("_n"),
+    return month_totals(patient_month_visits(fact_visits))
+
+
+def patient_month_visits(fact_visits: DataFrame) -> DataFrame:
+    """Visits and their service amount per month and patient version."""
+    return fact_visits.groupBy("year_month", "patient_key").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("total_service_amount").cast(AMOUNT).alias("amount")
+    )
+
+
+def month_totals(patient_months: DataFrame) -> DataFrame:
+    """The monthly visit summary from :func:`patient_month_visits`, which has one row for each patient."""
+    agg = patient_months.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("unique_patients"), F.sum("visits").alias("total_visits"), F.sum("amount").alias("_total")
     )
     return agg.select(
         F.to_date(F.concat(F.col("year_month"), F.lit("-01"))).alias("month_start"),
         "year_month", "unique_patients", "total_visits",
-        mean(F.col("_total"), F.col("_n")).alias("avg_visit_amount"),
+        mean(F.col("_total"), F.col("total_visits")).alias("avg_visit_amount"),
         F.col("_total").cast(AMOUNT).alias("total_visit_revenue"),
     )
 
 
-def _plan_amounts(fact_bills_monthly: DataFrame, *by: str) -> DataFrame:
-    """Billed and covered totals, and patient payments per 100 of the insurer's share (NULL when that is 0)."""
-    agg = fact_bills_monthly.where(F.col("total_bill_amount") > 0).groupBy("insurance_key", *by).agg(
+def plan_amounts(fact_bills_monthly: DataFrame, *by: str) -> DataFrame:
+    """Snapshot rows with a positive billed amount per plan, and their billed, covered and paid totals."""
+    return fact_bills_monthly.where(F.col("total_bill_amount") > 0).groupBy("insurance_key", *by).agg(
         F.count(F.lit(1)).alias("total_bills"),
         F.sum("total_bill_amount").cast(AMOUNT).alias("total_amount"),
         F.sum("total_insurance_covered").cast(AMOUNT).alias("insurance_amount"),
-        F.sum("total_paid_amount").cast(AMOUNT).alias("_paid"),
+        F.sum("total_paid_amount").cast(AMOUNT).alias("paid_amount"),
     )
-    rate = rounded_quotient(F.col("_paid"), F.col("insurance_amount"), factor=100)
-    return agg.withColumn("payment_rate", F.when(F.col("insurance_amount") != 0, rate).cast(AMOUNT)).drop("_paid")
+
+
+def _with_payment_rate(amounts: DataFrame) -> DataFrame:
+    """Add patient payments per 100 of the insurer's share (NULL when that is 0)."""
+    rate = rounded_quotient(F.col("paid_amount"), F.col("insurance_amount"), factor=100)
+    return amounts.withColumn("payment_rate", F.when(F.col("insurance_amount") != 0, rate).cast(AMOUNT))
 
 
 def insurance_summary(fact_bills_monthly: DataFrame, dim_insurance: DataFrame) -> DataFrame:
     """Snapshot rows with a positive billed amount per plan; ``payment_rate``
     relates patient payments to the insurer's share (NULL when it is 0)."""
+    return named_plan_amounts(plan_amounts(fact_bills_monthly), dim_insurance)
+
+
+def named_plan_amounts(amounts: DataFrame, dim_insurance: DataFrame) -> DataFrame:
+    """The plan summary from :func:`plan_amounts`."""
     plans = dim_insurance.select("insurance_key", "plan_name")
-    return _plan_amounts(fact_bills_monthly).join(plans, "insurance_key").select(
+    return _with_payment_rate(amounts).join(plans, "insurance_key").select(
         "insurance_key", "plan_name", "total_bills", "total_amount", "insurance_amount", "payment_rate"
     )
 
 
 def plan_month_summary(fact_bills_monthly: DataFrame, dim_insurance: DataFrame) -> DataFrame:
     """The amounts of :func:`insurance_summary` per plan and month."""
-    return _plan_amounts(fact_bills_monthly, "year_month").join(
+    return _with_payment_rate(plan_amounts(fact_bills_monthly, "year_month")).join(
         dim_insurance.select("insurance_key"), "insurance_key", "left_semi"
     ).select("insurance_key", "year_month", "total_amount", "insurance_amount", "payment_rate")
 
@@ -114,3 +141,34 @@ def period_summary(fact_appointments: DataFrame, dim_specialty: DataFrame) -> Da
         "specialty_code", "quarter", "total_appointments", "completed_count", "noshow_count",
         "cancelled_count", percent(F.col("completed_count"), F.col("total_appointments")).alias("completion_rate"),
     )
+
+
+def appointment_cube(fact_appointments: DataFrame) -> DataFrame:
+    """Appointment outcomes and distinct patients per provider, specialty and clinic, each by month, quarter and overall.
+
+    All nine levels come from one pass over the facts; ``member_level`` and
+    ``period_level`` say which one a row belongs to.
+    """
+    quarter = F.concat(F.substring("year_month", 1, 5), F.lit("Q"), F.ceil(F.substring("year_month", 6, 2).cast("int") / 3))
+    members = {"provider": ["provider_key"], "specialty": ["specialty_key"], "clinic": []}
+    periods = {"month": ["year_month"], "quarter": ["quarter"], "all": []}
+    # A patient's appointments in a month are counted once, not on every level.
+    counts = fact_appointments.groupBy("provider_key", "specialty_key", "year_month", "patient_key").agg(*_outcome_counts())
+    measures = ("total_appointments", "completed_count", "noshow_count", "cancelled_count")
+    keys = ["provider_key", "specialty_key", "year_month", "quarter"]
+
+    def level(names: dict[str, list[str]]) -> F.Column:
+        first, second, rest = names
+        return F.when(F.grouping(names[first][0]) == 0, first).when(F.grouping(names[second][0]) == 0, second).otherwise(rest)
+
+    levels = counts.withColumn("quarter", quarter).groupingSets(
+        [member + period for member in members.values() for period in periods.values()], *keys
+    ).agg(
+        level(members).alias("member_level"), level(periods).alias("period_level"),
+        *[F.sum(c).alias(c) for c in measures], F.count_distinct("patient_key").alias("unique_patients"),
+    )
+    return levels.select(
+        "member_level", F.coalesce("provider_key", "specialty_key").alias("member_key"),
+        "period_level", F.coalesce("year_month", "quarter").alias("period"), *measures,
+        percent(F.col("completed_count"), F.col("total_appointments")).alias("completion_rate"), "unique_patients",
+    )

@@ -105,6 +105,16 @@ def period_summary(spark: SparkSession, base: str) -> DataFrame:
     return summaries.period_summary(st.fact_appointments, st.dim_specialty)
 
 
+def appointment_cube(spark: SparkSession, base: str) -> DataFrame:
+    cube = summaries.appointment_cube(star(spark, base).fact_appointments)
+    return warehouse.store_table(spark, "appointment_cube", cube, scratch_path(spark, "cube"))
+
+
+def unique_patients_by_span(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return warehouse.count_patients_by_span(spark, s.appointments, s.visits, scratch_path(spark, "patients"))
+
+
 # ---- KPI report -------------------------------------------------------------
 
 def appointment_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -316,6 +326,10 @@ def patient_account_ledger(spark: SparkSession, base: str) -> DataFrame:
     return ledger.patient_account_ledger(raw_sources(spark, base).bills)
 
 
+def allocate_payments(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.allocate_payments(patient_account_ledger(spark, base), AS_OF)
+
+
 def patient_cost_share(spark: SparkSession, base: str) -> DataFrame:
     return analytics.patient_cost_share(raw_sources(spark, base).bills)
 
@@ -378,6 +392,11 @@ def approx_visit_duration_quantiles(spark: SparkSession, base: str) -> DataFrame
     return analytics.approx_visit_duration_quantiles(s.visits, s.providers, s.specialties)
 
 
+def document_schema_registry(spark: SparkSession, base: str) -> DataFrame:
+    documents = raw_sources(spark, base).visit_documents
+    return warehouse.register_document_schemas(spark, documents, scratch_path(spark, "schemas"))
+
+
 def ingest_documents(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.ingest_documents(spark, raw_sources(spark, base), scratch_path(spark, "documents"))
 
@@ -451,6 +470,15 @@ def daily_appointment_counts_stream(spark: SparkSession, base: str) -> DataFrame
     return appointment_feed.read_daily_counts(spark, out)
 
 
+def stuck_checkins_stream(spark: SparkSession, base: str) -> DataFrame:
+    from clinicflow.streaming import stuck_checkins
+
+    out, progress = _stream_folders(spark, "stuck-checkins")
+    log = stuck_checkins.read_status_log(spark, base, "appointment_status_history.parquet")
+    stuck_checkins.watch_checkins(log, out, progress).awaitTermination()
+    return stuck_checkins.read_stuck_checkins(spark, out)
+
+
 def document_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     from clinicflow.streaming import document_ingest
 

@@ -19,7 +19,10 @@ STAR_TABLES = (
     "fact_appointments", "fact_visits", "fact_bills_monthly",
 )
 SUMMARY_TABLES = ("provider_specialty_summary", "monthly_visit_summary", "insurance_summary")
-PARTITIONED = {"fact_appointments": "year_month", "fact_visits": "year_month", "fact_bills_monthly": "year_month"}
+PARTITIONED = {
+    "fact_appointments": "year_month", "fact_visits": "year_month", "fact_bills_monthly": "year_month",
+    "patient_month_visits": "year_month",
+}
 
 
 @dataclass(repr=False, eq=False)

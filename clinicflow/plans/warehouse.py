@@ -3,7 +3,8 @@
 Storage layout.  Every write of a table goes to a new folder,
 ``<root>/<table>/load=<number>``.  A table is one or more of these folders:
 dimensions and summaries are replaced by a new one, incremental loads add one
-to each fact.  Which folders make up which table stands in a publication, a
+to each fact, and corrected months take the place of the same months in earlier
+folders.  Which folders make up which table stands in a publication, a
 small file written last, ``<root>/publications/<number>``.  So readers see all
 tables of a load or none of them, and a load that was stopped leaves only
 folders that nobody reads; running it again gives what an uninterrupted run
@@ -22,8 +23,11 @@ from pyspark.sql.types import StructType
 from clinicflow.functions.columns import as_date
 from clinicflow.operators import audits
 from clinicflow.operators import dimensions as dims
+from clinicflow.operators import distinct_patients
+from clinicflow.operators import document_schemas
 from clinicflow.operators import documents
 from clinicflow.operators import facts
+from clinicflow.operators import history
 from clinicflow.operators import lifecycle
 from clinicflow.operators import scd
 from clinicflow.operators import star_checks
@@ -33,7 +37,7 @@ from clinicflow.sources.reader import Sources, check_schema, latest_appointments
 from clinicflow.sources.schemas import SOURCE_TABLES
 
 LOAD_MODES = ("FULL", "INCREMENTAL")
-PUBLICATION = "table_name string, loads array<int>, columns string"
+PUBLICATION = "table_name string, folders array<string>, columns string"
 
 
 class TableStore:
@@ -45,7 +49,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._written: dict[str, tuple[list[int], str]] = {}
+        self._written: dict[str, tuple[list[str], str]] = {}
 
     def _numbers(self, folder: str, prefix: str = "") -> list[int]:
         base = self._Path(f"{self.root}/{folder}")
@@ -54,20 +58,20 @@ class TableStore:
         names = [status.getPath().getName() for status in self._fs.listStatus(base)]
         return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
 
-    def _published(self) -> dict[str, tuple[list[int], str]]:
-        """Load numbers and schema of every table in the newest complete publication."""
+    def _published(self) -> dict[str, tuple[list[str], str]]:
+        """Folders and schema of every table in the newest complete publication."""
         for number in reversed(self._numbers("publications")):
             path = f"{self.root}/publications/{number:06d}"
             if self._fs.exists(self._Path(path, "_SUCCESS")):
                 rows = self.spark.read.schema(PUBLICATION).json(path).collect()
-                return {r.table_name: (list(r.loads), r.columns) for r in rows}
+                return {r.table_name: (list(r.folders), r.columns) for r in rows}
         return {}
 
-    def _open(self, table: str, loads: list[int], columns: str) -> DataFrame:
+    def _open(self, table: str, folders: list[str], columns: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(columns))
         base = f"{self.root}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/load={n:06d}" for n in loads]).select(*schema.names)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
     def tables(self) -> dict[str, DataFrame]:
         """All published tables, as one publication has them."""
@@ -83,7 +87,23 @@ class TableStore:
 
         Returns that state.  Others see it after :meth:`publish`.
         """
-        number = max(self._numbers(table, "load="), default=0) + 1
+        return self._write(table, df, self._published().get(table, ([], ""))[0] if add else [])
+
+    def replace_months(self, table: str, months: list[str], df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new content of some ``months`` of ``table``; other months stay as they are."""
+        replaced = {f"{PARTITIONED[table]}={month}" for month in months}
+        kept = []
+        for folder in self._published()[table][0]:
+            if "/" in folder:
+                parts = [folder]
+            else:
+                path = self._Path(f"{self.root}/{table}/{folder}")
+                parts = [f"{folder}/{s.getPath().getName()}" for s in self._fs.listStatus(path) if s.isDirectory()]
+            kept += [part for part in parts if part.split("/")[1] not in replaced]
+        return self._write(table, df, kept)
+
+    def _write(self, table: str, df: DataFrame, others: list[str]) -> DataFrame:
+        folder = f"load={max(self._numbers(table, 'load='), default=0) + 1:06d}"
         columns = df.schema.json()
         if table in PARTITIONED:
             # A month's rows go to a few tasks, so that each task writes few files.
@@ -93,16 +113,15 @@ class TableStore:
             writer = df.write.partitionBy(month)
         else:
             writer = df.write
-        writer.mode("errorifexists").parquet(f"{self.root}/{table}/load={number:06d}")
-        before = self._published().get(table, ([], ""))[0] if add else []
-        self._written[table] = ([*before, number], columns)
+        writer.mode("errorifexists").parquet(f"{self.root}/{table}/{folder}")
+        self._written[table] = ([*others, folder], columns)
         return self._open(table, *self._written[table])
 
     def publish(self) -> None:
         """Make everything written since the last call visible, in one step."""
         state = self._published() | self._written
         number = max(self._numbers("publications"), default=0) + 1
-        rows = [(name, loads, columns) for name, (loads, columns) in state.items()]
+        rows = [(name, folders, columns) for name, (folders, columns) in state.items()]
         path = f"{self.root}/publications/{number:06d}"
         self.spark.createDataFrame(rows, PUBLICATION).coalesce(1).write.mode("errorifexists").json(path)
         self._written = {}
@@ -112,12 +131,10 @@ class TableStore:
 
         They can be deleted once no load runs and no reader of an earlier state is left.
         """
-        state = self._published()
+        used = {f"{table}/{folder.split('/')[0]}" for table, (folders, _) in self._published().items() for folder in folders}
         tables = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.root))]
-        return [
-            f"{self.root}/{table}/load={n:06d}"
-            for table in sorted(tables) for n in self._numbers(table, "load=") if n not in state.get(table, ([], ""))[0]
-        ]
+        folders = [f"{table}/load={n:06d}" for table in sorted(tables) for n in self._numbers(table, "load=")]
+        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
 
     def read_star(self) -> Star:
         stored = self.tables()
@@ -353,3 +370,37 @@ def purge_appointments(spark: SparkSession, sources: Sources, root: str, ids: Da
     store.write("appointment_status_history", kept_history)
     store.publish()
     return stored
+
+
+def load_patient_extract(spark: SparkSession, patients: DataFrame, root: str, day: str | dt.date) -> DataFrame:
+    """Take the patients as extracted on ``day`` into the stored history, whatever was loaded before.
+
+    Tracks ``is_active`` and ``city``, trimmed, with empty text as NULL.  Returns the versions of all patients.
+    """
+    day = as_date(day)
+    store = TableStore(spark, root)
+    days = {r.day for r in store.read("patient_extracts").collect()} if store.read("patient_extracts") else set()
+    tracked = {c: F.nullif(F.trim(c), F.lit("")) for c in ("is_active", "city")}
+    points = history.load_extract(
+        store.read("patient_history"), patients.withColumns(tracked), "patient_id", list(tracked), day,
+        min((d for d in days if d > day), default=None),
+    )
+    stored = store.write("patient_history", points)
+    store.write("patient_extracts", spark.createDataFrame([(d,) for d in days | {day}], "day date"))
+    store.publish()
+    return history.versions(stored, "patient_id")
+
+
+def count_patients_by_span(spark: SparkSession, appointments: DataFrame, visits: DataFrame, root: str) -> DataFrame:
+    """Merge the patients of these rows into the stored monthly bitmaps, and count every span of months from them."""
+    store = TableStore(spark, root)
+    added, stored = distinct_patients.month_bitmaps(appointments, visits), store.read("patient_bitmaps")
+    stored = store.write("patient_bitmaps", added if stored is None else distinct_patients.merge_bitmaps(stored, added))
+    store.publish()
+    return distinct_patients.unique_patients_by_span(stored)
+
+
+def register_document_schemas(spark: SparkSession, visit_documents: DataFrame, root: str) -> DataFrame:
+    """Store the structure of every document version; returns it with the changes between versions."""
+    registry = document_schemas.schema_registry(document_schemas.document_paths(visit_documents))
+    return document_schemas.schema_changes(store_table(spark, "document_schemas", registry, root))

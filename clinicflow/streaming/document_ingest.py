@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clinicflow.operators.documents import is_json_object
+from clinicflow.operators.documents import with_parsed
 from clinicflow.sources.schemas import SOURCE_SCHEMAS
 
 _STATE = "first_id long, patient_id long, provider_id long"
@@ -73,9 +73,8 @@ def validate_documents(
 ):
     """Start the validation stream; writes per batch the verdicts, the
     accepted documents and the quarantined documents with their reason."""
-    staged = stream.select(
-        "document_id", "visit_id", "patient_id", "provider_id", "visit_document",
-        is_json_object(F.col("visit_document")).alias("ok"),
+    staged = with_parsed(stream).select(
+        "document_id", "visit_id", "patient_id", "provider_id", "visit_document", F.col("doc").isNotNull().alias("ok")
     )
     events = staged.groupBy("visit_id").applyInPandasWithState(
         _first_per_visit, _EVENTS, _STATE, "update", GroupStateTimeout.NoTimeout
