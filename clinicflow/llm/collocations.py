@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import stored
+from clinicflow.llm.tables import discard, stored
 from clinicflow.llm.word_hashes import SHINGLE_BASE, mix, text_buffer, word_hashes, word_spans
 from clinicflow.session import scratch_path
 
@@ -109,7 +109,9 @@ def _phrases(words: np.ndarray, lang: str, begun: np.ndarray, turn: int, shards:
         within = np.logical_and.reduce([word != 0 for word in each])
         due = np.flatnonzero(within & (start <= turn) & (turn < start + shards))
         _, first, count = np.unique(hashes[due], return_index=True, return_counts=True)
-        place = due[first]
+        # Side by side, phrases with the same first word take less room on their way.
+        order = np.argsort(words[due[first]])
+        place, count = due[first[order]], count[order]
         phrases = _binaries(np.stack([word[place] for word in each], axis=1).tobytes(), WORD * length)
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(lang, len(place)), phrases, pa.array(start[place].astype(np.int32)), pa.array(count)],
@@ -136,7 +138,7 @@ def _frequent(rows: DataFrame, least: int, longest: int, shards: int) -> DataFra
     """``lang, phrase, n`` of every phrase that occurs ``least`` times or more."""
     context = rows.sparkSession.sparkContext
     begun = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
-    counts, turn, last = None, 0, 0
+    counts, earlier, turn, last = None, None, 0, 0
     while turn < last + shards:
         table = context.broadcast(begun)
 
@@ -152,8 +154,13 @@ def _frequent(rows: DataFrame, least: int, longest: int, shards: int) -> DataFra
         found = merged.agg(F.min("start").alias("start"), F.sum("n").alias("n"))
         turn += 1
         # Of phrases that have had their full round only the frequent ones are kept.
-        counts = stored(found.where((F.col("n") >= least) | (F.col("start") + shards > turn)), "phrase-counts")
+        path = scratch_path(rows.sparkSession, "phrase-counts")
+        found.where((F.col("n") >= least) | (F.col("start") + shards > turn)).write.parquet(path)
+        counts = rows.sparkSession.read.schema(COUNTS).parquet(path)
         table.destroy()
+        if earlier:
+            discard(rows.sparkSession, earlier)
+        earlier = path
 
         short = counts.where((F.col("n") >= least) & (F.length("phrase") < WORD * longest)).select("lang", "phrase")
         bits = short.mapInArrow(_reached, "entry long").groupBy(F.bitmap_bucket_number("entry").alias("part")).agg(
