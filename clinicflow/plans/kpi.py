@@ -1,8 +1,10 @@
 """The monthly KPI report over the star.
 
-Each figure is a one-row DataFrame keyed by ``(report_month, segment)``;
-the report joins them on that key.  Month filters hit the ``year_month``
-partition column, so a stored star is pruned to the two months involved.
+Each fact is read once: one aggregate over the month and the one before gives all
+figures that come from it, as a row keyed by ``(report_month, segment)``.  Single
+figures are columns of that row, and the report joins the rows of the three facts.
+Month filters hit the ``year_month`` partition column, so a stored star is pruned to
+the two months involved.
 
 Segment rules, kept from the report's definition: the segment (a specialty
 code, or ``'ALL'``) narrows only the appointment counts, visit figures and
@@ -19,7 +21,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import AMOUNT, RATE, count_when, mean, percent, ratio
+from clinicflow.functions.columns import AMOUNT, RATE, mean, percent, ratio
 from clinicflow.plans.star import Star
 
 _MONTH = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
@@ -36,107 +38,119 @@ def _tag(df: DataFrame, month: str, segment: str) -> DataFrame:
     return df.select(F.lit(month).alias("report_month"), F.lit(segment).alias("segment"), "*")
 
 
-def _segmented(facts: DataFrame, star: Star, segment: str) -> DataFrame:
+def _two_months(facts: DataFrame, star: Star, month: str, segment: str) -> DataFrame:
+    """Facts of the month and the one before, with ``in_month``, and ``counted`` for those in the month and segment."""
+    facts = facts.where(F.col("year_month").isin(month, previous_month(month))).withColumn(
+        "in_month", F.col("year_month") == month
+    )
     if segment == "ALL":
-        return facts
-    keys = star.dim_specialty.where(F.col("specialty_code") == segment).select("specialty_key")
-    return facts.join(keys, "specialty_key", "left_semi")
+        return facts.withColumn("counted", F.col("in_month"))
+    codes = star.dim_specialty.select("specialty_key", (F.col("specialty_code") == segment).alias("in_segment"))
+    in_segment = F.coalesce("in_segment", F.lit(False))
+    return facts.join(codes, "specialty_key", "left").withColumn("counted", F.col("in_month") & in_segment)
+
+
+def appointment_figures(star: Star, month: str, segment: str = "ALL") -> DataFrame:
+    """Everything the report takes from appointments, in one row."""
+    counted, pct = F.col("counted"), F.col("appointment_trend_pct")
+    sums = _two_months(star.fact_appointments, star, month, segment).agg(
+        F.count_if(counted).alias("total_appointments"),
+        F.count_if(counted & (F.col("is_completed") == "Y")).alias("completed"),
+        F.count_if(counted & (F.col("is_cancelled") == "Y")).alias("cancelled"),
+        F.count_if(counted & (F.col("is_noshow") == "Y")).alias("no_shows"),
+        mean(
+            F.sum(F.when(F.col("in_month"), F.col("duration_minutes"))),
+            F.count(F.when(F.col("in_month"), F.col("duration_minutes"))),
+        ).alias("avg_appointment_minutes"),
+        F.count_distinct(F.when(counted, F.col("patient_key"))).alias("unique_patients"),
+        F.count_if(~F.col("in_month")).alias("_before"),
+    )
+    total, before = F.col("total_appointments"), F.col("_before")
+    return _tag(sums, month, segment).withColumns({
+        "completion_rate": percent(F.col("completed"), total),
+        "cancellation_rate": percent(F.col("cancelled"), total),
+        "noshow_rate": percent(F.col("no_shows"), total),
+        "appointments_per_patient": ratio(total, F.col("unique_patients")),
+        "appointment_trend_pct": percent(total - before, before),
+    }).withColumn("appointment_trend", _direction(pct)).drop("_before")
+
+
+def billing_figures(star: Star, month: str, segment: str = "ALL") -> DataFrame:
+    """Everything the report takes from the billing snapshot, in one row; the segment does not apply."""
+
+    def total(column: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast(AMOUNT)
+
+    this = F.col("in_month")
+    sums = _two_months(star.fact_bills_monthly, star, month, "ALL").agg(
+        total("total_bill_amount", this).alias("total_billed"),
+        total("total_insurance_covered", this).alias("total_covered"),
+        total("total_patient_responsibility", this).alias("total_responsibility"),
+        total("total_bill_amount", ~this).alias("_before"),
+    )
+    insurance_rate = percent(F.col("total_covered"), F.col("total_billed"))
+    trend = percent(F.col("total_billed") - F.col("_before"), F.col("_before"))
+    return _tag(sums, month, segment).withColumns({
+        "insurance_rate": insurance_rate,
+        "out_of_pocket_rate": (F.lit(100) - insurance_rate).cast(RATE),
+        "revenue_trend_pct": trend,
+        "revenue_trend": _direction(trend),
+    }).drop("_before")
+
+
+def visit_metrics(star: Star, month: str, segment: str = "ALL") -> DataFrame:
+    """Visit count, average visit minutes and average service amount."""
+    visits = _two_months(star.fact_visits.where(F.col("year_month") == month), star, month, segment).where("counted")
+    return _tag(visits.agg(
+        F.count(F.lit(1)).alias("visit_count"),
+        mean(F.sum("visit_duration_minutes"), F.count("visit_duration_minutes")).alias("avg_visit_minutes"),
+        mean(F.sum("total_service_amount"), F.count("total_service_amount")).alias("avg_visit_amount"),
+    ), month, segment)
+
+
+def _with_active_patients(figures: DataFrame, star: Star) -> DataFrame:
+    """Add the number of active patients, and the share of them that was booked."""
+    active = star.dim_patient.where((F.col("current_flag") == "Y") & (F.col("is_active") == "Y"))
+    return figures.join(active.agg(F.count(F.lit(1)).alias("active_patients"))).withColumn(
+        "utilization_rate", percent(F.col("unique_patients"), F.col("active_patients"))
+    )
 
 
-def _month_appointments(star: Star, month: str, segment: str) -> DataFrame:
-    return _segmented(star.fact_appointments.where(F.col("year_month") == month), star, segment)
+def _revenue_per_appointment() -> Column:
+    return ratio(F.col("total_billed"), F.col("total_appointments")).alias("revenue_per_appointment")
 
 
 def appointment_volume(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """Total, completed, cancelled and no-show appointments of the month."""
-    agg = _month_appointments(star, month, segment).agg(
-        F.count(F.lit(1)).alias("total_appointments"),
-        count_when(F.col("is_completed") == "Y").alias("completed"),
-        count_when(F.col("is_cancelled") == "Y").alias("cancelled"),
-        count_when(F.col("is_noshow") == "Y").alias("no_shows"),
-    )
-    return _tag(agg, month, segment)
+    return appointment_figures(star, month, segment).select(*KEY, "total_appointments", "completed", "cancelled", "no_shows")
 
 
 def appointment_rates(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """Completion, cancellation and no-show rates in percent (0 without rows)."""
-    v = appointment_volume(star, month, segment)
-    total = F.col("total_appointments")
-    return v.select(
-        *KEY,
-        percent(F.col("completed"), total).alias("completion_rate"),
-        percent(F.col("cancelled"), total).alias("cancellation_rate"),
-        percent(F.col("no_shows"), total).alias("noshow_rate"),
-    )
-
-
-def _billed(star: Star, months: list[str]) -> DataFrame:
-    return star.fact_bills_monthly.where(F.col("year_month").isin(*months))
+    return appointment_figures(star, month, segment).select(*KEY, "completion_rate", "cancellation_rate", "noshow_rate")
 
 
 def billing_totals(star: Star, month: str, segment: str = "ALL") -> DataFrame:
-    """Billed, covered and patient-responsibility sums of the month, over all
-    bill statuses; the segment does not apply."""
-    agg = _billed(star, [month]).agg(
-        F.coalesce(F.sum("total_bill_amount"), F.lit(0)).cast(AMOUNT).alias("total_billed"),
-        F.coalesce(F.sum("total_insurance_covered"), F.lit(0)).cast(AMOUNT).alias("total_covered"),
-        F.coalesce(F.sum("total_patient_responsibility"), F.lit(0)).cast(AMOUNT).alias("total_responsibility"),
-    )
-    return _tag(agg, month, segment)
+    """Billed, covered and patient-responsibility sums of the month, over all bill statuses."""
+    return billing_figures(star, month, segment).select(*KEY, "total_billed", "total_covered", "total_responsibility")
 
 
 def financial_ratios(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """Revenue per (segment) appointment, insurance share and out-of-pocket share."""
-    joined = billing_totals(star, month, segment).join(appointment_volume(star, month, segment), KEY)
-    insurance_rate = percent(F.col("total_covered"), F.col("total_billed"))
-    return joined.select(
-        *KEY,
-        ratio(F.col("total_billed"), F.col("total_appointments")).alias("revenue_per_appointment"),
-        insurance_rate.alias("insurance_rate"),
-        (F.lit(100) - insurance_rate).cast(RATE).alias("out_of_pocket_rate"),
-    )
-
-
-def visit_metrics(star: Star, month: str, segment: str = "ALL") -> DataFrame:
-    """Visit count, average visit minutes and average service amount."""
-    visits = _segmented(star.fact_visits.where(F.col("year_month") == month), star, segment)
-    agg = visits.agg(
-        F.count(F.lit(1)).alias("visit_count"),
-        F.sum("visit_duration_minutes").alias("_minutes"),
-        F.count("visit_duration_minutes").alias("_timed"),
-        F.sum("total_service_amount").alias("_amount"),
-        F.count("total_service_amount").alias("_priced"),
-    )
-    return _tag(agg, month, segment).select(
-        *KEY, "visit_count",
-        mean(F.col("_minutes"), F.col("_timed")).alias("avg_visit_minutes"),
-        mean(F.col("_amount"), F.col("_priced")).alias("avg_visit_amount"),
-    )
+    joined = billing_figures(star, month, segment).join(appointment_figures(star, month, segment), KEY)
+    return joined.select(*KEY, _revenue_per_appointment(), "insurance_rate", "out_of_pocket_rate")
 
 
 def appointment_duration(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """Average booked minutes of all the month's appointments (segment ignored)."""
-    agg = star.fact_appointments.where(F.col("year_month") == month).agg(
-        mean(F.sum("duration_minutes"), F.count("duration_minutes")).alias("avg_appointment_minutes")
-    )
-    return _tag(agg, month, segment)
+    return appointment_figures(star, month, segment).select(*KEY, "avg_appointment_minutes")
 
 
 def patient_engagement(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """Distinct patient versions booked, active patients, appointments per
     patient and the share of active patients booked."""
-    booked = _month_appointments(star, month, segment).agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_distinct("patient_key").alias("unique_patients"),
-    )
-    active = star.dim_patient.where((F.col("current_flag") == "Y") & (F.col("is_active") == "Y")).agg(
-        F.count(F.lit(1)).alias("active_patients")
-    )
-    joined = _tag(booked, month, segment).join(_tag(active, month, segment), KEY)
-    return joined.select(
-        *KEY, "unique_patients", "active_patients",
-        ratio(F.col("_total"), F.col("unique_patients")).alias("appointments_per_patient"),
-        percent(F.col("unique_patients"), F.col("active_patients")).alias("utilization_rate"),
+    return _with_active_patients(appointment_figures(star, month, segment), star).select(
+        *KEY, "unique_patients", "active_patients", "appointments_per_patient", "utilization_rate"
     )
 
 
@@ -146,24 +160,12 @@ def _direction(pct: Column) -> Column:
 
 def appointment_trend(star: Star, month: str, segment: str = "ALL") -> DataFrame:
     """This month's (segment) appointments against all of the previous month's."""
-    prev = previous_month(month)
-    this_month = _month_appointments(star, month, segment).agg(F.count(F.lit(1)).alias("_this"))
-    last_month = star.fact_appointments.where(F.col("year_month") == prev).agg(F.count(F.lit(1)).alias("_prev"))
-    joined = _tag(this_month, month, segment).join(_tag(last_month, month, segment), KEY)
-    pct = percent(F.col("_this") - F.col("_prev"), F.col("_prev"))
-    return joined.select(*KEY, pct.alias("appointment_trend_pct"), _direction(pct).alias("appointment_trend"))
+    return appointment_figures(star, month, segment).select(*KEY, "appointment_trend_pct", "appointment_trend")
 
 
 def revenue_trend(star: Star, month: str, segment: str = "ALL") -> DataFrame:
-    """This month's billed amount against the previous month's (one scan of
-    the two month partitions)."""
-    prev = previous_month(month)
-    agg = _billed(star, [month, prev]).agg(
-        F.coalesce(F.sum(F.when(F.col("year_month") == month, F.col("total_bill_amount"))), F.lit(0)).alias("_this"),
-        F.coalesce(F.sum(F.when(F.col("year_month") == prev, F.col("total_bill_amount"))), F.lit(0)).alias("_prev"),
-    )
-    pct = percent(F.col("_this") - F.col("_prev"), F.col("_prev"))
-    return _tag(agg, month, segment).select(*KEY, pct.alias("revenue_trend_pct"), _direction(pct).alias("revenue_trend"))
+    """This month's billed amount against the previous month's."""
+    return billing_figures(star, month, segment).select(*KEY, "revenue_trend_pct", "revenue_trend")
 
 
 def _ranked(df: DataFrame, measure: str, name: str, k: int) -> DataFrame:
@@ -247,30 +249,19 @@ def kpi_report(star: Star, sources, month: str, segment: str = "ALL", as_of: str
     verdict: 'GOOD' when there are no orphan bills and no undiagnosed visits."""
     validate(star, month, segment)
 
-    def tagged(df: DataFrame) -> DataFrame:
-        return _tag(df, month, segment)
-
-    parts = [
-        appointment_volume(star, month, segment),
-        appointment_rates(star, month, segment),
-        billing_totals(star, month, segment),
-        financial_ratios(star, month, segment),
-        visit_metrics(star, month, segment),
-        appointment_duration(star, month, segment),
-        patient_engagement(star, month, segment),
-        appointment_trend(star, month, segment),
-        revenue_trend(star, month, segment),
-        tagged(orphan_bills(sources.bills, sources.visits)),
-        tagged(undiagnosed_visits(sources.visits, sources.visit_diagnoses)),
-        tagged(dormant_patients(sources.patients, sources.appointments, as_of)),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.join(part, KEY)
+    report = _with_active_patients(appointment_figures(star, month, segment), star)
+    report = report.join(billing_figures(star, month, segment), KEY).join(visit_metrics(star, month, segment), KEY)
+    for quality in (
+        orphan_bills(sources.bills, sources.visits),
+        undiagnosed_visits(sources.visits, sources.visit_diagnoses),
+        dormant_patients(sources.patients, sources.appointments, as_of),
+    ):
+        report = report.join(quality)  # one row each
     verdict = F.when((F.col("orphan_bills") == 0) & (F.col("undiagnosed_visits") == 0), F.lit("GOOD")).otherwise(
         F.lit("ISSUES")
     )
-    return report.withColumn("quality_verdict", verdict).select(*KPI_REPORT_COLUMNS)
+    report = report.select("*", _revenue_per_appointment(), verdict.alias("quality_verdict"))
+    return report.select(*KPI_REPORT_COLUMNS)
 
 
 KPI_REPORT_COLUMNS = [

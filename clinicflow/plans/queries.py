@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.operators import analytics, audits, derive, documents, ledger, lifecycle, openings, records
 from clinicflow.operators import dimensions as dims
-from clinicflow.operators import summaries
+from clinicflow.operators import summaries, supporting_audits
 from clinicflow.plans import kpi, warehouse
 from clinicflow.plans.star import Star, build_star
 from clinicflow.session import scratch_path
 from clinicflow.sources.reader import Sources, read_source
+from clinicflow.sources.schemas import JOB_SCHEMAS
 
 AS_OF = "2026-03-01"
 MONTH = "2025-12"
@@ -445,6 +446,12 @@ def audit_sources(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.audit_sources(spark, raw_sources(spark, base), scratch_path(spark, "audit"))
 
 
+def audit_supporting_tables(spark: SparkSession, base: str) -> DataFrame:
+    tables = _tables(spark, base) | {name: read_source(spark, base, name) for name in JOB_SCHEMAS}
+    found = supporting_audits.audit_supporting_tables(tables)
+    return warehouse.store_table(spark, "supporting_violations", found, scratch_path(spark, "audit"))
+
+
 # ---- streams ----------------------------------------------------------------------
 
 def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
