@@ -31,7 +31,7 @@ UNKNOWN = "und"
 TABLE_BITS = 25
 NEVER = 255
 #: Bytes of text that are counted together before anything is sent on.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 #: A phrase is the hashes of its words, of so many bytes each.
 WORD = 8
 COUNTS = "lang string, phrase binary, start int, n long"
