@@ -146,5 +146,5 @@ def _search(docs: DataFrame, index: ItemIndex, threshold: float) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``items``; all columns are kept."""
-    leaked = benchmark_matches(docs, items, threshold).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    leaked = benchmark_matches(docs, items, threshold).select("doc_id").distinct()
+    return docs.join(leaked, "doc_id", "left_anti")

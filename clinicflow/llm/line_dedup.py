@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.tables import stored
+from clinicflow.llm.tables import free_name, stored
 
 
 def _filled_lines(text: Column) -> Column:
@@ -108,21 +108,24 @@ def line_dedup(docs: DataFrame, min_words: int = 50) -> DataFrame:
     "Earlier" goes by ``doc_id``, then by position.  Lines are compared without
     outer blanks; runs of fewer than ``min_words`` words stay, as do null texts
     and texts without a repeat, unchanged.  Rows equal in ``doc_id`` and text are
-    one document and are cut alike.  Adds ``removed_lines``, the number of lines
+    one document and are cut alike.  An empty table gives an empty result.  Adds ``removed_lines``, the number of lines
     taken out (an equally named column is replaced).
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
-    cuts = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("_cut_doc"), F.col("text_hash").alias("_cut_text"), F.col("lines").alias("_cut_lines")
-    )
+    cut = free_name(docs, "cut")
+    cuts = repeated_lines(docs, min_words).select(F.struct("doc_id", "text_hash", "lines").alias(cut))
     joined = docs.select(*columns).join(
-        cuts, (F.col("doc_id") == F.col("_cut_doc")) & (F.xxhash64("text") == F.col("_cut_text")), "left"
-    )
-    kept = F.array_join(
-        F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains(F.col("_cut_lines"), at)), "\n"
+        cuts, (F.col("doc_id") == F.col(f"{cut}.doc_id")) & (F.xxhash64("text") == F.col(f"{cut}.text_hash")), "left"
     )
-    text = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(kept)
+    gone = F.col(f"{cut}.lines")
+
+    def kept(lines: Column) -> Column:
+        """All lines but those that go, each looked up by its number."""
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
+
+    text = F.when(gone.isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n", -1)), kept)[0])
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(c) for c in columns],
-        F.coalesce(F.size("_cut_lines"), F.lit(0)).alias("removed_lines"),
+        F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"),
     )

@@ -1,6 +1,8 @@
 """Packs documents into full training sequences, each with lexically related texts.
 
-Documents are encoded once and stored.  The stored table is cut into index
+Documents are encoded once and stored.  Their rarest terms, picked by min-hashing,
+decide where each one goes, so documents with the same rare terms meet wherever they
+were stored.  In that order they are cut into index
 shards of a bounded number of tokens; every shard gets a BM25 inverted index
 over its documents' token ids, weighted with document frequencies of the whole
 corpus.  The document that opens a window is its seed: its rarest terms query
@@ -24,6 +26,8 @@ from clinicflow.llm.tables import stored
 from clinicflow.llm.tokenizer import tokenizer
 
 K1, B = 1.2, 0.75
+#: Min-hashes by which documents are ordered; terms in more than this share of documents don't count.
+PLACES, COMMON_SHARE = 4, 0.1
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -89,6 +93,32 @@ def document_frequencies(encoded: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def by_content(encoded: DataFrame, frequencies: np.ndarray, count: int, idf: np.ndarray) -> DataFrame:
+    """``doc_id, ids``, documents that share rare terms next to each other.
+
+    Each min-hash picks one of a document's terms, the weightier the likelier, and two
+    documents the same one as often as their rare terms agree.  A group of copies may
+    span several partitions.
+    """
+    kind = id_type(len(idf))
+    draws = np.random.default_rng(0).exponential(size=(PLACES, len(idf))) / idf
+    ranks = draws.argsort(axis=1).argsort(axis=1).astype(np.uint32)
+    ranks[:, frequencies > COMMON_SHARE * count] = len(idf)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                ids, lengths = _unpack(part.column(1), kind)
+                begins = np.cumsum(lengths) - lengths
+                least = np.stack([np.minimum.reduceat(rank[ids], begins) for rank in ranks], axis=1)
+                places = [row.tobytes() for row in least.astype(">u4")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(places, pa.binary())], ["doc_id", "ids", "place"])
+
+    placed = encoded.mapInArrow(place, "doc_id long, ids binary, place binary")
+    return placed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id").select("doc_id", "ids")
+
+
 class LexicalShard:
     """A BM25 inverted index over the documents of one shard."""
 
@@ -182,7 +212,8 @@ def pack_documents(
     Returns one row per piece of a document: ``start`` and ``length`` in the
     document's ids (``end_id`` included), their checksum, and the piece's
     sequence and ``offset`` there.  Each id lies in exactly one piece.  A null or
-    empty text is packed as its end id alone; repeated rows are packed each.
+    empty text is packed as its end id alone; repeated rows are packed each.  An empty
+    table gives an empty result.
     Column ``doc_id`` must hold integers; other columns are not read.
     """
     encoded = stored(encode_documents(docs, tokenizer_path, end_id), "encoded")
@@ -215,4 +246,5 @@ def pack_documents(
         if waiting:
             yield packed()
 
-    return encoded.select("doc_id", "ids", F.spark_partition_id().alias("part")).mapInArrow(pack, PIECES)
+    ordered = by_content(encoded, frequencies, count, idf)
+    return ordered.select("doc_id", "ids", F.spark_partition_id().alias("part")).mapInArrow(pack, PIECES)

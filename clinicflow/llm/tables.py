@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicflow.session import scratch_path
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the next longer one that is no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 

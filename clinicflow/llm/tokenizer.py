@@ -3,10 +3,11 @@
 The file's vocabulary is loaded into ``tiktoken``, which gives the same ids
 several times faster.  Texts longer than a chunk are encoded in overlapping
 chunks.  Both encodings of an overlap are laid over the same byte offsets and
-spliced where they share a token boundary that is stable, that is, where white
-space follows an ASCII character that is no white space: there, the split into
-words starts anew whatever lies around.  If an overlap has no such boundary,
-it is widened until it has one or the text ends.
+spliced where they share a token boundary that is stable: the end of a run of
+letters or digits, or white space after another character.  There, the split into
+words starts anew whatever lies around.  If an overlap has no such boundary, it is
+widened until it has one.  If the whole chunk has none, a chunk of twice its size
+takes its place.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import functools
 import json
 
 import numpy as np
+import regex
 import tiktoken
 
 #: The byte-level split into words; possessive forms only save backtracking.
@@ -24,8 +26,7 @@ SPLIT_PATTERN = (
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 8
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_STABLE = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=\S)(?=\s)")
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -73,7 +74,7 @@ class ByteTokenizer:
             wide = overlap
             while True:
                 start = max(at, end - wide)
-                stop = min(len(text), end + chunk)
+                stop = min(len(text), end + max(chunk, end - at))
                 following = self._ids(text[start:stop])
                 cut = self._splice(text, at, end, ids, start, following)
                 if cut:
@@ -101,8 +102,11 @@ class ByteTokenizer:
         safe = len(shared) - 4 * self._margin  # a special token cut off by the chunk's end lies behind this
         both = np.intersect1d(left_ends, right_ends, assume_unique=True)
         both = both[(both > 0) & (both < safe)]
-        raw = np.frombuffer(shared, dtype=np.uint8)
-        both = both[(raw[both - 1] < 128) & ~_SPACE[raw[both - 1]] & _SPACE[raw[both]]]
+        codes = np.frombuffer(text[start:end].encode("utf-32-le"), dtype="<u4")
+        widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        ends = np.concatenate([[0], np.cumsum(widths)])
+        stable = [m.start() for m in _STABLE.finditer(text, start, end)]
+        both = np.intersect1d(both, ends[np.array(stable, dtype=np.int64) - start])
         if not len(both):
             return None
         place = both[-1]
