@@ -7,7 +7,7 @@ defined beside the code of its query; this module only collects them.
 
 from __future__ import annotations
 
-from clinicflow.operators import analytics, audits, derive, dimensions, distinct_patients, facts, ledger, lifecycle, openings
+from clinicflow.operators import analytics, audits, derive, dimensions, distinct_patients, facts, follow_ups, ledger, lifecycle, openings
 from clinicflow.plans import kpi
 
 ORACLE_SQL: dict[str, str] = {
@@ -35,5 +35,6 @@ ORACLE_SQL: dict[str, str] = {
     "dim_date": dimensions.DIM_DATE_SQL,
     "dim_service": dimensions.DIM_SERVICE_SQL,
     "fact_bills_monthly": facts.FACT_BILLS_MONTHLY_SQL,
+    "overdue_follow_ups": follow_ups.OVERDUE_FOLLOW_UPS_SQL,
     "unique_patients_by_span": distinct_patients.UNIQUE_PATIENTS_BY_SPAN_SQL,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.operators import analytics, audits, derive, documents, ledger, lifecycle, openings, records
+from clinicflow.operators import analytics, audits, derive, documents, follow_ups, ledger, lifecycle, openings, records
 from clinicflow.operators import dimensions as dims
 from clinicflow.operators import summaries, supporting_audits
 from clinicflow.plans import kpi, warehouse
@@ -339,6 +339,11 @@ def follow_up_days(spark: SparkSession, base: str) -> DataFrame:
     return analytics.follow_up_days(raw_sources(spark, base).visits)
 
 
+def overdue_follow_ups(spark: SparkSession, base: str) -> DataFrame:
+    s = raw_sources(spark, base)
+    return follow_ups.overdue_follow_ups(s.visits, s.appointments, s.providers, AS_OF)
+
+
 def revenue_by_specialty(spark: SparkSession, base: str) -> DataFrame:
     s = raw_sources(spark, base)
     return analytics.revenue_by_specialty(s.bills, s.visits, s.providers, s.specialties)
