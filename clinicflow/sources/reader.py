@@ -7,7 +7,9 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import (
+    ByteType, DataType, DateType, DecimalType, IntegerType, LongType, ShortType, StringType, TimestampNTZType,
+)
 
 from clinicflow.sources.schemas import CODE_COLUMNS, JOB_SCHEMAS, SOURCE_SCHEMAS
 
@@ -17,18 +19,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def widens(stored: DataType, declared: DataType) -> bool:
+    """Whether every value of the ``stored`` type is read as the ``declared`` one without loss."""
+    if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
+        return declared.scale >= stored.scale and declared.precision - declared.scale >= stored.precision - stored.scale
+    if isinstance(declared, LongType):
+        return isinstance(stored, (ByteType, ShortType, IntegerType, LongType))
+    return stored == declared or (isinstance(stored, DateType) and isinstance(declared, TimestampNTZType))
+
+
 def check_schema(spark: SparkSession, base: str, name: str) -> None:
     """Fail when the stored columns cannot take the declared types.
 
     Only the Parquet footer is read.  Every declared column must be present
-    with exactly the declared type (timestamps without zone included).
+    with the declared type, or one that widens to it without loss.
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(table_path(base, name)).schema.fields}
     problems = []
     for field in SOURCE_SCHEMAS[name].fields:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
-        elif stored[field.name] != field.dataType:
+        elif not widens(stored[field.name], field.dataType):
             problems.append(f"{field.name}: stored {stored[field.name].simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
     if problems:

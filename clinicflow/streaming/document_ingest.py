@@ -6,7 +6,7 @@ the earlier one becomes a duplicate.  State per visit keeps the smallest
 well-formed document id seen so far (with its patient and provider); each
 batch emits verdict rows for its own documents and for any document it
 withdraws.  The final verdict of a document is its row from the latest
-batch.
+batch.  The text of a withdrawn document is added to the quarantine.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _EVENTS = (
     "document_id long, visit_id long, patient_id long, provider_id long, well_formed boolean, "
     "duplicate boolean, visit_document string"
 )
+ACCEPTED_SCHEMA = (
+    "document_id long, visit_id long, batch long, visit_document string, patient_id long, provider_id long"
+)
 VERDICT_SCHEMA = "document_id long, visit_id long, accepted boolean, reason string, batch long"
 
 
@@ -103,8 +106,12 @@ def validate_documents(
         kept = verdicts.where(F.col("visit_document").isNotNull())
         kept.where("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(
             f"{root}/accepted/b{batch_id:010d}")
-        kept.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(
-            f"{root}/quarantine/b{batch_id:010d}")
+        quarantined = kept.where(~F.col("accepted")).drop("accepted")
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/accepted/b*").drop("batch")
+            withdrawn = verdicts.where("visit_document IS NULL AND NOT accepted").select("document_id", "reason", "batch")
+            quarantined = quarantined.unionByName(earlier.join(withdrawn, "document_id").select(*quarantined.columns))
+        quarantined.write.mode("overwrite").parquet(f"{root}/quarantine/b{batch_id:010d}")
 
     return (
         events.writeStream.outputMode("update")
@@ -122,3 +129,9 @@ def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).select(
         "document_id", "visit_id", "accepted", "reason"
     )
+
+
+def read_accepted(spark: SparkSession, out: str) -> DataFrame:
+    """The documents that are accepted now, with their text; withdrawn ones are left out."""
+    documents = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out.rstrip('/')}/accepted/b*").drop("batch")
+    return documents.join(read_verdicts(spark, out).where("accepted").select("document_id"), "document_id", "left_semi")

@@ -92,3 +92,7 @@ def test_document_stream_withdraws_late_duplicates(spark):
              docs.classify_documents(all_docs, visits, patients, providers).collect()}
     assert got == batch == {3: (True, None), 5: (False, "duplicate_visit"), 6: (False, "malformed"),
                             7: (False, "duplicate_visit")}
+    assert [(r.document_id, r.visit_document) for r in document_ingest.read_accepted(spark, out).collect()] == [(3, good)]
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine", "b*"))
+    assert sorted((r.document_id, r.reason, r.visit_document) for r in quarantine.collect()) == [
+        (5, "duplicate_visit", good), (6, "malformed", "{bad"), (7, "duplicate_visit", good)]
