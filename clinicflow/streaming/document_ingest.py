@@ -2,32 +2,23 @@
 
 A document's verdict can change after it was first written: when a
 well-formed document with a smaller id arrives later for the same visit,
-the earlier one becomes a duplicate.  State per visit keeps the smallest
-well-formed document id seen so far (with its patient and provider); each
-batch emits verdict rows for its own documents and for any document it
-withdraws.  The final verdict of a document is its row from the latest
-batch.  The text of a withdrawn document is added to the quarantine.
+the earlier one becomes a duplicate.  Every batch keeps its documents, and
+judges them against all those of the same visits so far; a document that it
+withdraws gets a new verdict and is added to the quarantine.  The final
+verdict of a document is its row from the latest batch.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clinicflow.operators.documents import with_parsed
+from clinicflow.operators.documents import classify_documents, with_parsed
 from clinicflow.sources.schemas import SOURCE_SCHEMAS
 
-_STATE = "first_id long, patient_id long, provider_id long"
-_EVENTS = (
-    "document_id long, visit_id long, patient_id long, provider_id long, well_formed boolean, "
-    "duplicate boolean, visit_document string"
-)
-ACCEPTED_SCHEMA = (
-    "document_id long, visit_id long, batch long, visit_document string, patient_id long, provider_id long"
+DOCUMENT_SCHEMA = (
+    "document_id long, visit_id long, patient_id long, provider_id long, visit_document string, well_formed boolean, "
+    "batch long"
 )
 VERDICT_SCHEMA = "document_id long, visit_id long, accepted boolean, reason string, batch long"
 
@@ -42,33 +33,10 @@ def read_documents(
     return reader.parquet(folder)
 
 
-def _int(x):
-    if x is None or (isinstance(x, float) and pd.isna(x)):
-        return None
-    return int(x)
-
-
-def _first_per_visit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    visit_id = _int(key[0])
-    docs = pd.concat(list(batches), ignore_index=True)
-    old = tuple(state.get) if state.exists else None
-    ok = docs[docs["ok"].astype(bool)]
-    first = old
-    if len(ok):
-        cand = ok.loc[ok["document_id"].idxmin()]
-        if first is None or int(cand["document_id"]) < first[0]:
-            first = (int(cand["document_id"]), _int(cand["patient_id"]), _int(cand["provider_id"]))
-    if first is not None:
-        state.update(first)
-    rows = []
-    for r in docs.itertuples(index=False):
-        dup = bool(r.ok) and first is not None and int(r.document_id) > first[0]
-        rows.append((int(r.document_id), visit_id, _int(r.patient_id), _int(r.provider_id), bool(r.ok), dup,
-                     r.visit_document))
-    if old is not None and first is not None and first[0] < old[0]:
-        rows.append((old[0], visit_id, old[1], old[2], True, True, None))
-    yield pd.DataFrame(rows, columns=["document_id", "visit_id", "patient_id", "provider_id", "well_formed",
-                                      "duplicate", "visit_document"])
+def _first_per_visit(documents: DataFrame) -> DataFrame:
+    return documents.where("well_formed AND visit_id IS NOT NULL").groupBy("visit_id").agg(
+        F.min("document_id").alias("first_id")
+    )
 
 
 def validate_documents(
@@ -76,45 +44,39 @@ def validate_documents(
 ):
     """Start the validation stream; writes per batch the verdicts, the
     accepted documents and the quarantined documents with their reason."""
-    staged = with_parsed(stream).select(
-        "document_id", "visit_id", "patient_id", "provider_id", "visit_document", F.col("doc").isNotNull().alias("ok")
-    )
-    events = staged.groupBy("visit_id").applyInPandasWithState(
-        _first_per_visit, _EVENTS, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    known_visits = visits.select("visit_id").distinct().withColumn("_v", F.lit(True))
-    known_patients = patients.select("patient_id").distinct().withColumn("_p", F.lit(True))
-    known_providers = providers.select("provider_id").distinct().withColumn("_r", F.lit(True))
     root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        joined = (batch.join(known_visits, "visit_id", "left").join(known_patients, "patient_id", "left")
-                  .join(known_providers, "provider_id", "left"))
-        reason = (
-            F.when(~F.col("well_formed"), F.lit("malformed"))
-            .when(F.col("duplicate"), F.lit("duplicate_visit"))
-            .when(F.col("_v").isNull(), F.lit("unknown_visit"))
-            .when(F.col("_p").isNull(), F.lit("unknown_patient"))
-            .when(F.col("_r").isNull(), F.lit("unknown_provider"))
+        def folder(name: str) -> str:
+            return f"{root}/{name}/b{batch_id:010d}"
+
+        staged = with_parsed(batch).select(
+            "document_id", "visit_id", "patient_id", "provider_id", "visit_document",
+            F.col("doc").isNotNull().alias("well_formed"), F.lit(batch_id).cast("bigint").alias("batch"),
+        )
+        staged.write.mode("overwrite").parquet(folder("documents"))
+        read = batch.sparkSession.read
+        new = read.schema(DOCUMENT_SCHEMA).parquet(folder("documents"))
+        known = read.schema(DOCUMENT_SCHEMA).parquet(f"{root}/documents/b*").where(F.col("batch") <= batch_id).join(
+            new.select("visit_id").distinct(), "visit_id", "left_semi"
+        )
+        first, earlier = _first_per_visit(known), known.where(F.col("batch") < batch_id)
+        overtaken = _first_per_visit(earlier).toDF("visit_id", "document_id").join(first, "visit_id").where(
+            "first_id < document_id"
         )
-        verdicts = joined.select(
-            "document_id", "visit_id", reason.isNull().alias("accepted"), reason.alias("reason"),
-            F.lit(batch_id).cast("long").alias("batch"), "visit_document", "patient_id", "provider_id",
+        withdrawn = earlier.join(overtaken.select("document_id"), "document_id", "left_semi")
+        judged = new.unionByName(withdrawn.select(*new.columns)).drop("batch")
+        verdicts = classify_documents(judged, visits, patients, providers, first).withColumn(
+            "batch", F.lit(batch_id).cast("bigint")
         )
-        verdicts.select("document_id", "visit_id", "accepted", "reason", "batch").write.mode("overwrite").parquet(
-            f"{root}/verdicts/b{batch_id:010d}")
-        kept = verdicts.where(F.col("visit_document").isNotNull())
-        kept.where("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(
-            f"{root}/accepted/b{batch_id:010d}")
-        quarantined = kept.where(~F.col("accepted")).drop("accepted")
-        if batch_id:
-            earlier = batch.sparkSession.read.schema(ACCEPTED_SCHEMA).parquet(f"{root}/accepted/b*").drop("batch")
-            withdrawn = verdicts.where("visit_document IS NULL AND NOT accepted").select("document_id", "reason", "batch")
-            quarantined = quarantined.unionByName(earlier.join(withdrawn, "document_id").select(*quarantined.columns))
-        quarantined.write.mode("overwrite").parquet(f"{root}/quarantine/b{batch_id:010d}")
+        verdicts.write.mode("overwrite").parquet(folder("verdicts"))
+        verdicts = read.schema(VERDICT_SCHEMA).parquet(folder("verdicts"))
+        texts = judged.drop("visit_id", "well_formed").join(verdicts, "document_id")
+        texts.where("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(folder("accepted"))
+        texts.where("NOT accepted").drop("accepted").write.mode("overwrite").parquet(folder("quarantine"))
 
     return (
-        events.writeStream.outputMode("update")
+        stream.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -133,5 +95,5 @@ def read_verdicts(spark: SparkSession, out: str) -> DataFrame:
 
 def read_accepted(spark: SparkSession, out: str) -> DataFrame:
     """The documents that are accepted now, with their text; withdrawn ones are left out."""
-    documents = spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{out.rstrip('/')}/accepted/b*").drop("batch")
+    documents = spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out.rstrip('/')}/accepted/b*").drop("well_formed", "batch")
     return documents.join(read_verdicts(spark, out).where("accepted").select("document_id"), "document_id", "left_semi")
