@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -78,7 +79,8 @@ def test_month_filters_prune_stored_partitions(spark, loaded):
     root, s, _ = loaded
     star = TableStore(spark, root).read_star()
     plan = kpi.appointment_volume(star, "2025-12", "ALL")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year_month" in plan and "2025-12" in plan
+    # The month and the one before, which trends need, and no other partition.
+    assert re.search(r"PartitionFilters: \[year_month#\d+ IN \(2025-12,2025-11\)\]", plan)
     assert "ReadSchema: struct<is_completed:string,is_noshow:string,is_cancelled:string>" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
