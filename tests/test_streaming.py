@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import documents as docs
 from clinicflow.operators.lifecycle import current_appointments
+from clinicflow.plans import queries
 from clinicflow.sources.reader import read_source
 from clinicflow.streaming import appointment_feed, document_ingest
 from tests.conftest import assert_same_rows
@@ -96,3 +97,33 @@ def test_document_stream_withdraws_late_duplicates(spark):
     quarantine = spark.read.parquet(os.path.join(out, "quarantine", "b*"))
     assert sorted((r.document_id, r.reason, r.visit_document) for r in quarantine.collect()) == [
         (5, "duplicate_visit", good), (6, "malformed", "{bad"), (7, "duplicate_visit", good)]
+
+
+def _stored_both_ways(df, name):
+    """Two folders with ``df`` as extract ``name``, beside another table: as one file, and as a folder of three files."""
+    root = tempfile.mkdtemp(prefix="extracts-")
+    whole, parts = os.path.join(root, "whole"), os.path.join(root, "parts")
+    for base in (whole, parts):
+        df.sparkSession.range(5).write.parquet(os.path.join(base, "other.parquet"))
+    df.repartition(3).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    df.coalesce(1).write.parquet(os.path.join(root, "one"))
+    file = next(f for f in os.listdir(os.path.join(root, "one")) if f.endswith(".parquet"))
+    os.link(os.path.join(root, "one", file), os.path.join(whole, f"{name}.parquet"))
+    return whole, parts
+
+
+def _appointments(spark):
+    rows = [(k % 20, k % 7, k % 3, 1, f"2025-12-{1 + k % 5:02d}", " scheduled" if k < 20 else "COMPLETED", k) for k in range(50)]
+    return spark.createDataFrame(rows, "a long, p long, d long, s long, day string, status string, k long").selectExpr(
+        "a AS appointment_id", "p AS patient_id", "d AS provider_id", "s AS service_id", "date(day) AS appointment_date",
+        "CAST(NULL AS timestamp_ntz) AS start_time", "CAST(NULL AS timestamp_ntz) AS end_time", "status",
+        "CAST(NULL AS string) AS reason_for_visit", "CAST(NULL AS string) AS notes",
+        "CAST('2025-11-01' AS timestamp_ntz) AS created_date",
+        "CAST('2025-11-01' AS timestamp_ntz) + make_dt_interval(0, k) AS updated_date",
+    )
+
+
+def test_feed_reads_extracts_stored_as_file_or_folder(spark):
+    appointments = _appointments(spark)
+    for base in _stored_both_ways(appointments, "appointments"):
+        assert_same_rows(queries.appointment_feed_stream(spark, base).collect(), current_appointments(appointments).collect())
