@@ -127,3 +127,10 @@ def test_feed_reads_extracts_stored_as_file_or_folder(spark):
     appointments = _appointments(spark)
     for base in _stored_both_ways(appointments, "appointments"):
         assert_same_rows(queries.appointment_feed_stream(spark, base).collect(), current_appointments(appointments).collect())
+
+
+def test_daily_counts_read_extracts_stored_as_file_or_folder(spark):
+    appointments = _appointments(spark)
+    expected = current_appointments(appointments).groupBy("appointment_date", F.upper(F.trim("status")).alias("status")).count()
+    for base in _stored_both_ways(appointments, "appointments"):
+        assert_same_rows(queries.daily_appointment_counts_stream(spark, base).collect(), expected.collect())
