@@ -11,6 +11,7 @@ from clinicflow.operators import documents as docs
 from clinicflow.operators.lifecycle import current_appointments
 from clinicflow.plans import queries
 from clinicflow.sources.reader import read_source
+from clinicflow.sources.schemas import SOURCE_SCHEMAS
 from clinicflow.streaming import appointment_feed, document_ingest
 from tests.conftest import assert_same_rows
 
@@ -134,3 +135,14 @@ def test_daily_counts_read_extracts_stored_as_file_or_folder(spark):
     expected = current_appointments(appointments).groupBy("appointment_date", F.upper(F.trim("status")).alias("status")).count()
     for base in _stored_both_ways(appointments, "appointments"):
         assert_same_rows(queries.daily_appointment_counts_stream(spark, base).collect(), expected.collect())
+
+
+def test_document_stream_reads_extracts_stored_as_file_or_folder(spark):
+    rows = [(k, k // 2, 1, 1, "1.0", "{}" if k % 5 else "{bad", None, None, None, "Y") for k in range(30)]  # made up
+    extracts = spark.createDataFrame(rows, SOURCE_SCHEMAS["visit_documents"])
+    nothing = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    for base in _stored_both_ways(extracts, "visit_documents"):
+        for name in nothing.keys() - {"visit_documents"}:
+            nothing[name].write.parquet(os.path.join(base, f"{name}.parquet"))
+        expected = docs.classify_documents(extracts, nothing["visits"], nothing["patients"], nothing["providers"])
+        assert_same_rows(queries.document_stream_ingest(spark, base).collect(), expected.collect())
