@@ -1,9 +1,9 @@
 """Patients who checked in but whose appointment wasn't closed in time, from the live status log.
 
-Log rows come in any order, however late.  So the stream keeps for each appointment
-its first check-in and the times it was closed, and writes them whenever they
-change.  Whether an appointment is stuck follows from its last state and from how
-far the log has got; a late event withdraws a report that it disproves.
+Log rows come in any order, however late.  So each batch writes for its appointments
+the first check-in and the times they were closed.  Whether an appointment is stuck
+follows from all batches together and from how far the log has got; a late event
+withdraws a report that it disproves.
 """
 
 from __future__ import annotations
@@ -17,10 +17,7 @@ from clinicflow.functions.columns import norm_code
 from clinicflow.sources.schemas import JOB_SCHEMAS
 
 CLOSED = ("COMPLETED", "CANCELLED", "NO_SHOW")
-STATE = (
-    "appointment_id bigint, checked_in_at timestamp_ntz, closed_at array<timestamp_ntz>, last_change timestamp_ntz, "
-    "batch bigint"
-)
+STATE = "appointment_id bigint, checked_in_at timestamp_ntz, closed_at array<timestamp_ntz>, last_change timestamp_ntz"
 
 
 def read_status_log(
@@ -36,19 +33,18 @@ def read_status_log(
 def watch_checkins(log: DataFrame, out: str, checkpoint: str):
     """Start the stream; each batch writes the appointments with new events.  Returns the running query."""
     status, changed = norm_code(F.col("new_status")), F.col("changed_date")
-    states = log.groupBy("appointment_id").agg(
-        F.min(F.when(status == "CHECKED_IN", changed)).alias("checked_in_at"),
-        F.collect_set(F.when(status.isin(*CLOSED), changed)).alias("closed_at"),
-        F.max(changed).alias("last_change"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        states = batch.groupBy("appointment_id").agg(
+            F.min(F.when(status == "CHECKED_IN", changed)).alias("checked_in_at"),
+            F.collect_set(F.when(status.isin(*CLOSED), changed)).alias("closed_at"),
+            F.max(changed).alias("last_change"),
+        )
         # A batch that is run again after a stop replaces what it wrote before.
-        numbered = batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        numbered.write.mode("overwrite").parquet(f"{out.rstrip('/')}/checkins/b{batch_id:010d}")
+        states.write.mode("overwrite").parquet(f"{out.rstrip('/')}/checkins/b{batch_id:010d}")
 
     return (
-        states.writeStream.outputMode("update")
+        log.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -63,8 +59,9 @@ def read_stuck_checkins(spark: SparkSession, out: str, limit: dt.timedelta = dt.
     """
     states = spark.read.schema(STATE).parquet(f"{out.rstrip('/')}/checkins/b*")
     log_end = states.agg(F.max("last_change").alias("log_end"))
-    last = states.groupBy("appointment_id").agg(F.max_by(F.struct("checked_in_at", "closed_at"), "batch").alias("state"))
-    checked_in = last.select("appointment_id", "state.*").where("checked_in_at IS NOT NULL").withColumn(
+    checked_in = states.groupBy("appointment_id").agg(
+        F.min("checked_in_at").alias("checked_in_at"), F.flatten(F.collect_list("closed_at")).alias("closed_at")
+    ).where("checked_in_at IS NOT NULL").withColumn(
         "due_at", F.col("checked_in_at") + F.lit(limit)
     )
     in_time = F.exists("closed_at", lambda t: t.between(F.col("checked_in_at"), F.col("due_at")))

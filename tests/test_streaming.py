@@ -146,3 +146,14 @@ def test_document_stream_reads_extracts_stored_as_file_or_folder(spark):
             nothing[name].write.parquet(os.path.join(base, f"{name}.parquet"))
         expected = docs.classify_documents(extracts, nothing["visits"], nothing["patients"], nothing["providers"])
         assert_same_rows(queries.document_stream_ingest(spark, base).collect(), expected.collect())
+
+
+def test_stuck_checkins_read_extracts_stored_as_file_or_folder(spark):
+    rows = [(k, None, "CHECKED_IN", 0) for k in range(12)] + [(k, "CHECKED_IN", "COMPLETED", k) for k in range(12)]
+    log = spark.createDataFrame(rows, "appointment_id long, old_status string, new_status string, hours long").selectExpr(
+        "appointment_id", "old_status", "new_status",
+        "CAST('2025-12-01' AS timestamp_ntz) + make_dt_interval(0, hours) AS changed_date",
+        "CAST(NULL AS string) AS changed_by", "CAST(NULL AS string) AS notes",
+    )
+    for base in _stored_both_ways(log, "appointment_status_history"):
+        assert sorted(r.appointment_id for r in queries.stuck_checkins_stream(spark, base).collect()) == list(range(3, 12))
