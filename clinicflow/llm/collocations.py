@@ -138,7 +138,7 @@ def _frequent(rows: DataFrame, least: int, longest: int, shards: int) -> DataFra
     """``lang, phrase, n`` of every phrase that occurs ``least`` times or more."""
     context = rows.sparkSession.sparkContext
     begun = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
-    counts, earlier, turn, last = None, None, 0, 0
+    counts, turn, last = None, 0, 0
     while turn < last + shards:
         table = context.broadcast(begun)
 
@@ -154,13 +154,10 @@ def _frequent(rows: DataFrame, least: int, longest: int, shards: int) -> DataFra
         found = merged.agg(F.min("start").alias("start"), F.sum("n").alias("n"))
         turn += 1
         # Of phrases that have had their full round only the frequent ones are kept.
-        path = scratch_path(rows.sparkSession, "phrase-counts")
-        found.where((F.col("n") >= least) | (F.col("start") + shards > turn)).write.parquet(path)
-        counts = rows.sparkSession.read.schema(COUNTS).parquet(path)
+        earlier, counts = counts, stored(found.where((F.col("n") >= least) | (F.col("start") + shards > turn)), "phrase-counts")
         table.destroy()
         if earlier:
-            discard(rows.sparkSession, earlier)
-        earlier = path
+            discard(earlier)
 
         short = counts.where((F.col("n") >= least) & (F.length("phrase") < WORD * longest)).select("lang", "phrase")
         bits = short.mapInArrow(_reached, "entry long").groupBy(F.bitmap_bucket_number("entry").alias("part")).agg(

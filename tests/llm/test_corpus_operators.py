@@ -24,6 +24,7 @@ from clinicflow.llm.substring_dedup import _dealt_strings, _repeated_anchors, su
 from clinicflow.llm.token_counts import token_counts
 from clinicflow.llm.tokenizer import tokenizer
 from clinicflow.llm.topk_search import top_k
+from clinicflow.session import checkpoint_root
 
 # "shared", "_kept" and "slot" clash with names that operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shared string, _kept int, slot int"
@@ -206,6 +207,21 @@ def test_short_texts_and_their_truncated_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in out} == {k: k - k % 2 for k, _ in rows}
 
 
+def test_near_copies_leave_no_shingle_sets_behind(spark):
+    rows = [(k, " ".join(f"w{(k // 2 * 40 + j) % 997}" for j in range(30))) for k in range(40)]
+    root = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def folders():
+        return {status.getPath().getName() for status in files.listStatus(root)} if files.exists(root) else set()
+
+    before = folders()
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(k, k // 2 * 2) for k in range(40)}
+    left = {name.rsplit("-", 1)[0] for name in folders() - before}
+    assert "document-groups" in left and not left & {"shingle-sets", "candidate-sets", "shared-prefixes"}
+
+
 def test_benchmark_passages(spark, docs, empty):
     chance = random.Random(9)
     items = [_words(chance, n) for n in (12, 30, 55)]
