@@ -35,6 +35,8 @@ REFERENCES = (
     ("claims", "insurance_id", "insurance_plans"), ("provider_schedules", "provider_id", "providers"),
     ("visit_diagnoses", "diagnosis_id", "diagnosis_codes"),
 )
+# Parents that grow with the clinic's work; the others are catalogues.
+GROWING = ("appointments", "bills")
 CLAIM_STATUSES = ("SUBMITTED", "APPROVED", "DENIED", "PARTIAL", "PAID")
 # Declared sizes of text columns, in characters.
 SIZES = {
@@ -70,6 +72,15 @@ def _found(rows: DataFrame, table: str, rule: Column) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), rule.alias("rule"), key.alias("row_key"))
 
 
+def _dealt(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` spread over all shuffle partitions by ``column``.
+
+    Ids and short texts compress so well that Spark takes millions of them for a small
+    table: it would send them all to every task, or leave them in a few partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
 def audit_supporting_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """All violations, once each.  ``tables`` holds the four audited ones, visit diagnoses and the parents."""
     parts = []
@@ -82,12 +93,14 @@ def audit_supporting_tables(tables: dict[str, DataFrame]) -> DataFrame:
         names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
         parts.append(_found(tables[table], table, F.explode(names)))
     for table, column in UNIQUE:
-        rows = tables[table].withColumn("_value", _value(column))
-        shared = rows.where("_value IS NOT NULL").groupBy("_value").count().where("count > 1")
-        parts.append(_found(rows.join(shared, "_value", "left_semi"), table, F.lit(f"unique:{column}")))
+        rows = _dealt(tables[table].withColumn("_value", _value(column)).where("_value IS NOT NULL"), "_value")
+        shared = rows.groupBy("_value").count().where("count > 1")
+        parts.append(_found(rows.join(shared.hint("merge"), "_value", "left_semi"), table, F.lit(f"unique:{column}")))
     for table, column, parent in REFERENCES:
-        rows = tables[table].where(F.col(column).isNotNull())
-        parts.append(_found(rows.join(tables[parent].select(column), column, "left_anti"), table, F.lit(f"ref:{column}")))
+        rows, ids = tables[table].where(F.col(column).isNotNull()), tables[parent].select(column)
+        if parent in GROWING:
+            rows, ids = _dealt(rows, column), _dealt(ids, column).hint("merge")
+        parts.append(_found(rows.join(ids, column, "left_anti"), table, F.lit(f"ref:{column}")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -123,6 +123,19 @@ def test_supporting_tables_are_audited(spark):
     }
 
 
+def test_audits_send_no_growing_table_to_every_task(spark):
+    tables = {
+        name: spark.createDataFrame([tuple(1 if f.name.endswith("_id") else None for f in schema)], schema)
+        for name, schema in JOB_SCHEMAS.items()
+    }
+    parents = {"appointments": "appointment_id", "bills": "bill_id", "insurance_plans": "insurance_id", "providers": "provider_id"}
+    tables |= {name: spark.createDataFrame([(1,)], f"{key} long") for name, key in parents.items()}
+    tables["visit_diagnoses"] = spark.createDataFrame([(1, 1)], "visit_id long, diagnosis_id long")
+    plan = audit_supporting_tables(tables)._jdf.queryExecution().executedPlan().toString()
+    for column in ("appointment_id", "bill_id", "_value"):
+        assert f"SortMergeJoin [{column}#" in plan and f"BroadcastHashJoin [{column}#" not in plan
+
+
 def test_stuck_checkins_survive_restarts_and_late_events(spark):
     chance, start = random.Random(11), dt.datetime(2025, 1, 1, 8)
     events = [
