@@ -115,7 +115,8 @@ def _changed_billing(
     after = facts.billing_rows(monthly, s.patient_insurance, dim["dim_patient"], dim["dim_insurance"])
     key = ["patient_id", "year_month"]
     before = _only(before, ids, "patient_id")
-    after = after.join(before.select(*key, "bill_key"), key, "left")
+    # Numbering reads the rows once more than the comparison does, so they are built only once.
+    after = reliable_checkpoint(after.join(before.select(*key, "bill_key"), key, "left"))
     fresh = after.where("bill_key IS NULL").drop("bill_key")
     fresh = assign_keys(fresh, ["year_month", "patient_id"], "bill_key", base=max_key(loaded, "bill_key"))
     after = after.where("bill_key IS NOT NULL").unionByName(fresh)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.plans import queries as q
 from clinicflow.plans.star import SUMMARY_TABLES, build_star, build_summaries
-from clinicflow.plans.sync import sync_warehouse
+from clinicflow.plans.sync import _Changed, _changed_billing, sync_warehouse
 from clinicflow.plans.warehouse import TableStore, load_warehouse
 from tests.conftest import canonical_rows
 
@@ -112,3 +112,14 @@ def test_other_months_keep_their_files(spark, sources):
     sync_warehouse(spark, sources.replace(visits=sources.visits.join(late.select("visit_id"), "visit_id", "left_anti")), root)
     after = set(TableStore(spark, root).read("fact_visits").inputFiles())
     assert all("year_month=2025-12" in f for f in before ^ after) and before & after
+
+
+def test_changed_billing_is_built_once(spark, sources):
+    root = tempfile.mkdtemp(prefix="star-")
+    sync_warehouse(spark, sources, root)
+    loaded = TableStore(spark, root).tables()
+    changed = _Changed(spark.createDataFrame([("bills", 0)], "table_name string, id_range long"))
+    found = _changed_billing(sources, loaded, loaded["fact_bills_monthly"], loaded["dim_patient"], changed)
+    # Numbering new rows has built the months already: comparing them doesn't read the bills again.
+    assert not [path for path in found.inputFiles() if "/bills.parquet" in path]
+    assert found.count() == 0
