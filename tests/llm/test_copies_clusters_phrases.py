@@ -9,6 +9,8 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ import pytest
 from clinicflow.llm.centroid_clusters import BLOCK_ROWS, candidates, centroid_clusters, hilbert_keys
 from clinicflow.llm.collocations import collocations
 from clinicflow.llm.set_sketches import likely_similar, sketched_near_copies, sketches
+from clinicflow.llm.tables import stored
 
 # "component", "leader", "shard" and "n" clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, component string, leader int, shard int, n int"
@@ -169,3 +172,19 @@ def test_phrases_equal_plain_counts(docs, texts, longest, least, best):
 
 def test_no_phrases_in_an_empty_table(docs):
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_counts_of_rare_phrases_take_little_room(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    lines = [" ".join(f"word{k}" for k in rng.integers(0, 400, 500)) for _ in range(400)]  # made up for this test
+    room = defaultdict(list)
+
+    def measured(table, label, **options):
+        table = stored(table, label, **options)
+        room[label].append(sum(Path(unquote(urlparse(file).path)).stat().st_size for file in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr("clinicflow.llm.collocations.stored", measured)
+    docs = spark.createDataFrame([(k, line, "en") for k, line in enumerate(lines)], "doc_id long, text string, lang string")
+    assert collocations(docs.coalesce(2)).count() == len(_plain_collocations([(0, line, "en") for line in lines], 3, 10, 2000))
+    assert 0 < 6 * max(room["phrase-counts"]) < sum(map(len, lines))
