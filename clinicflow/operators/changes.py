@@ -80,11 +80,14 @@ def row_changes(before: DataFrame, after: DataFrame, key: list[str], ignored: tu
     compared = [c for c in after.columns if c not in ignored]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.columns).alias(side), F.struct(*compared).alias(f"{side}_compared"))
+        return rows.select(*key, F.struct(*rows.columns).alias(side))
+
+    def values(side: str) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}") for c in compared])
 
     joined = packed(before, "before").join(packed(after, "after"), key, "full")
     change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
-    different = ~F.col("before_compared").eqNullSafe(F.col("after_compared"))
+    different = F.col("before").isNull() | F.col("after").isNull() | ~values("before").eqNullSafe(values("after"))
     return joined.where(different).select(*key, change.alias("change"), "before", "after")
 
 

@@ -11,6 +11,7 @@ additions to and subtractions from stored partial sums, without reading old fact
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,20 +48,25 @@ class _Changed:
         ranges = self._ranges.where(F.col("table_name").isin(*tables)).select("id_range").distinct()
         return df.join(ranges, changes.id_range(F.col(key)) == F.col("id_range"), "left_semi")
 
-    def ids(self, key: str, loaded: DataFrame, parts: list[tuple[DataFrame, str, tuple[str, ...]]]) -> DataFrame | None:
-        """Ids to build again: of ``loaded`` facts and of source rows, each in changed ranges.  None means all of them."""
+    def chosen(
+        self, key: str, loaded: DataFrame, source: DataFrame, own: tuple[str, ...], others: dict[str, tuple[str, ...]]
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A filter for rows of all facts to build again, by their ``key``.
+
+        Digests of the ``own`` tables are by ranges of ``key``, those of ``others`` by ranges of another column
+        of ``source``.
+        """
         if self.tables & CATALOGUES:
-            return None
-        own = parts[0][2]
+            return lambda df: df
+        others = {column: tables for column, tables in others.items() if self.tables & set(tables)}
+        if not others:
+            # The ranges alone tell the rows: no list of ids has to be read from the tables first.
+            return lambda df: self.rows(df.where(F.col(key).isNotNull()), key, *own)
         found = self.rows(loaded, key, *own).select(key)
-        for df, column, tables in parts:
-            if self.tables & set(tables):
-                found = found.unionByName(self.rows(df, column, *tables).select(key))
-        return reliable_checkpoint(found.distinct())
-
-
-def _only(df: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
-    return df if ids is None else df.join(ids, key, "left_semi")
+        for column, tables in (others | {key: own} if self.tables & set(own) else others).items():
+            found = found.unionByName(self.rows(source, column, *tables).select(key))
+        ids = reliable_checkpoint(found.distinct())
+        return lambda df: df.join(ids, key, "left_semi")
 
 
 def _dimensions(store: TableStore, loaded: dict[str, DataFrame], s: Sources, changed: set[str], as_of: dt.date) -> dict[str, DataFrame]:
@@ -82,27 +88,24 @@ def _dimensions(store: TableStore, loaded: dict[str, DataFrame], s: Sources, cha
 
 def _changed_appointments(s: Sources, dim: dict[str, DataFrame], loaded: DataFrame, changed: _Changed) -> DataFrame:
     key = "appointment_id"
-    ids = changed.ids(key, loaded, [
-        (s.appointments, key, ("appointments",)), (s.appointments, "patient_id", ("patients",)),
-        (s.appointments, "provider_id", ("providers",)),
-    ])
+    chosen = changed.chosen(key, loaded, s.appointments, ("appointments",), {"patient_id": ("patients",), "provider_id": ("providers",)})
     after = facts.fact_appointments(
-        _only(s.appointments, ids, key), s.providers, s.services, dim["dim_patient"], dim["dim_provider"]
+        chosen(s.appointments), s.providers, s.services, dim["dim_patient"], dim["dim_provider"]
     )
-    return changes.row_changes(_only(loaded, ids, key), after, [key])
+    return changes.row_changes(chosen(loaded), after, [key])
 
 
 def _changed_visits(s: Sources, dim: dict[str, DataFrame], loaded: DataFrame, changed: _Changed) -> DataFrame:
     key = "visit_id"
-    ids = changed.ids(key, loaded, [
-        (s.visits, key, ("visits", "visit_services", "visit_diagnoses")),
-        (s.visits, "patient_id", ("patients", "patient_insurance")), (s.visits, "provider_id", ("providers",)),
-    ])
+    chosen = changed.chosen(
+        key, loaded, s.visits, ("visits", "visit_services", "visit_diagnoses"),
+        {"patient_id": ("patients", "patient_insurance"), "provider_id": ("providers",)},
+    )
     after = facts.fact_visits(
-        _only(s.visits, ids, key), _only(s.visit_services, ids, key), _only(s.visit_diagnoses, ids, key), s.services,
+        chosen(s.visits), chosen(s.visit_services), chosen(s.visit_diagnoses), s.services,
         s.providers, s.patient_insurance, dim["dim_patient"], dim["dim_provider"], dim["dim_insurance"],
     )
-    return changes.row_changes(_only(loaded, ids, key), after, [key])
+    return changes.row_changes(chosen(loaded), after, [key])
 
 
 def _changed_billing(
@@ -110,18 +113,20 @@ def _changed_billing(
 ) -> DataFrame:
     """Changes of the snapshot by ``patient_id`` and month; new rows get keys after the largest one in use."""
     before = loaded.join(versions.select("patient_key", "patient_id"), "patient_key")
-    ids = changed.ids("patient_id", before, [(s.bills, "patient_id", ("bills", "patients", "patient_insurance"))])
-    monthly = facts.monthly_billing(_only(s.bills, ids, "patient_id"))
+    chosen = changed.chosen("patient_id", before, s.bills, ("bills", "patients", "patient_insurance"), {})
+    monthly = facts.monthly_billing(chosen(s.bills))
     after = facts.billing_rows(monthly, s.patient_insurance, dim["dim_patient"], dim["dim_insurance"])
-    key = ["patient_id", "year_month"]
-    before = _only(before, ids, "patient_id")
-    # Numbering reads the rows once more than the comparison does, so they are built only once.
-    after = reliable_checkpoint(after.join(before.select(*key, "bill_key"), key, "left"))
-    fresh = after.where("bill_key IS NULL").drop("bill_key")
-    fresh = assign_keys(fresh, ["year_month", "patient_id"], "bill_key", base=max_key(loaded, "bill_key"))
-    after = after.where("bill_key IS NOT NULL").unionByName(fresh)
-    columns = [*facts.FACT_BILL_COLUMNS, "patient_id"]
-    return changes.row_changes(before.select(*columns), after.select(*columns), key, ignored=("bill_key",))
+    after = after.withColumn("bill_key", F.lit(None).cast("bigint"))
+    key, columns = ["patient_id", "year_month"], [*facts.FACT_BILL_COLUMNS, "patient_id"]
+    found = changes.row_changes(chosen(before).select(*columns), after.select(*columns), key, ignored=("bill_key",))
+    # Numbering reads the changes more than once, so they are built before.
+    found = reliable_checkpoint(found)
+    fresh = assign_keys(
+        found.where("change = 'insert'"), ["year_month", "patient_id"], "new_key", base=max_key(loaded, "bill_key")
+    )
+    kept = found.where("change <> 'insert'").withColumn("new_key", F.col("before.bill_key"))
+    keyed = F.col("after").withField("bill_key", F.col("new_key"))
+    return kept.unionByName(fresh).withColumn("after", keyed).drop("new_key")
 
 
 def _apply(store: TableStore, table: str, loaded: DataFrame, found: DataFrame, key: str) -> None:

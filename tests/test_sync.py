@@ -7,9 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clinicflow.operators.changes import row_changes
 from clinicflow.plans import queries as q
 from clinicflow.plans.star import SUMMARY_TABLES, build_star, build_summaries
-from clinicflow.plans.sync import _Changed, _changed_billing, sync_warehouse
+from clinicflow.plans.sync import _Changed, _changed_appointments, _changed_billing, _changed_visits, sync_warehouse
 from clinicflow.plans.warehouse import TableStore, load_warehouse
 from tests.conftest import canonical_rows
 
@@ -123,3 +124,41 @@ def test_changed_billing_is_built_once(spark, sources):
     # Numbering new rows has built the months already: comparing them doesn't read the bills again.
     assert not [path for path in found.inputFiles() if "/bills.parquet" in path]
     assert found.count() == 0
+
+
+def test_changed_ranges_are_read_without_a_list_of_ids(spark, sources):
+    root = tempfile.mkdtemp(prefix="star-")
+    sync_warehouse(spark, sources, root)
+    loaded = TableStore(spark, root).tables()
+    changed = _Changed(spark.createDataFrame([("appointments", 0), ("visits", 0)], "table_name string, id_range long"))
+    for build, fact, key in ((_changed_appointments, "fact_appointments", "appointment_id"), (_changed_visits, "fact_visits", "visit_id")):
+        found = build(sources, loaded, loaded[fact], changed)
+        # Ids from a list would come from a stored result, not from the tables.
+        assert f"Scan ExistingRDD[{key}#" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 0
+
+
+def test_new_billing_months_are_numbered_after_the_others(spark, sources):
+    root = tempfile.mkdtemp(prefix="sync-")
+    nobody = sources.bills.limit(5).withColumn("patient_id", F.lit(None).cast("bigint"))
+    sync_warehouse(spark, sources.replace(bills=sources.bills.where("bill_id % 3 <> 0")), root)
+
+    def keys():
+        rows = TableStore(spark, root).read("fact_bills_monthly").collect()
+        return {(r.year_month, r.patient_key): r.bill_key for r in rows}
+
+    before = keys()
+    sync_warehouse(spark, sources.replace(bills=sources.bills.unionByName(nobody)), root)
+    after = keys()
+    assert before.items() <= after.items()
+    # Patient keys follow patient ids here.
+    new = sorted(after.keys() - before.keys())
+    assert new and [after[k] for k in new] == [*range(len(before) + 1, len(after) + 1)]
+
+
+def test_rows_differ_by_any_value_and_by_nulls(spark):
+    columns = "id long, note string, number long"
+    before = spark.createDataFrame([(1, "a", 1), (2, None, 2), (3, "c", 3), (4, None, None), (5, "e", 5)], columns)
+    after = spark.createDataFrame([(1, "a", 9), (2, "b", 2), (3, "c", 3), (4, None, None), (6, None, None)], columns)
+    found = {r.id: (r.change, r.before and r.before.note, r.after and r.after.note) for r in row_changes(before, after, ["id"], ("number",)).collect()}
+    assert found == {2: ("update", None, "b"), 5: ("delete", "e", None), 6: ("insert", None, None)}
