Appointment levels (appointment_cube): count new patients without repeating rows

Symptom: Counting distinct patients on nine levels spills to disk when facts outgrow a task's memory.
Evidence: Each patient's monthly row was repeated nine times before the distinct count, so aggregation and shuffle held nine times the rows. 6 million made-up facts with 1 GB of memory spilled 1194 MB.
Fix: Put each patient's rows in order, mark where the patient is new to a provider, specialty or the clinic, and add the marks up by month; only these monthly sums are repeated for the levels.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 464 s, shuffle 2.29 -> 1.25 GB, spill 0.79 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 772 -> 419 MB; at 6 GB of input CPU 3145 -> 1470 s, shuffle 14.49 -> 7.60 GB, spill 5.43 -> 0.08 GB, read 2.22 -> 2.22 GB, longest task 122 -> 25 s, peak JVM execution memory of a task 2986 -> 1611 MB; with hot keys, at 1 GB of input CPU 744 -> 467 s, shuffle 2.00 -> 1.17 GB, spill 0.67 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import AMOUNT, count_when, mean, percent, rounded_quotient
@@ -147,28 +147,54 @@ def appointment_cube(fact_appointments: DataFrame) -> DataFrame:
     """Appointment outcomes and distinct patients per provider, specialty and clinic, each by month, quarter and overall.
 
     All nine levels come from one pass over the facts; ``member_level`` and
-    ``period_level`` say which one a row belongs to.
+    ``period_level`` say which one a row belongs to.  Each patient's rows are put in
+    the order of each kind of member once, to mark where the patient is new to a member
+    and period.  These marks add up like any other measure, so the levels are built from
+    monthly sums and not from patients.
     """
-    quarter = F.concat(F.substring("year_month", 1, 5), F.lit("Q"), F.ceil(F.substring("year_month", 6, 2).cast("int") / 3))
+
+    def quarter(month: F.Column) -> F.Column:
+        return F.concat(F.substring(month, 1, 5), F.lit("Q"), F.ceil(F.substring(month, 6, 2).cast("int") / 3))
+
     members = {"provider": ["provider_key"], "specialty": ["specialty_key"], "clinic": []}
     periods = {"month": ["year_month"], "quarter": ["quarter"], "all": []}
     # A patient's appointments in a month are counted once, not on every level.
     counts = fact_appointments.groupBy("provider_key", "specialty_key", "year_month", "patient_key").agg(*_outcome_counts())
     measures = ("total_appointments", "completed_count", "noshow_count", "cancelled_count")
     keys = ["provider_key", "specialty_key", "year_month", "quarter"]
+    month = F.col("year_month")
+    for member, of in members.items():
+        order = Window.partitionBy("patient_key").orderBy(*of, month)
+        before = F.lag(month).over(order)
+        other = F.lag("patient_key").over(order).isNull()
+        for key in of:
+            other = other | ~F.col(key).eqNullSafe(F.lag(key).over(order))
+        # The longest period in which the patient is new to the member; it is new in the shorter ones, too.
+        new = F.when(other, 3).when(~quarter(month).eqNullSafe(quarter(before)), 2).when(~month.eqNullSafe(before), 1)
+        counts = counts.withColumn(f"new_to_{member}", F.when(F.col("patient_key").isNotNull(), new))
+    patients = {
+        f"{member}_{period}": count_when(F.col(f"new_to_{member}") >= length)
+        for member in members for length, period in enumerate(periods, start=1)
+    }
+    monthly = counts.groupBy("provider_key", "specialty_key", "year_month").agg(
+        *[F.sum(c).alias(c) for c in measures], *[count.alias(name) for name, count in patients.items()]
+    )
 
     def level(names: dict[str, list[str]]) -> F.Column:
         first, second, rest = names
         return F.when(F.grouping(names[first][0]) == 0, first).when(F.grouping(names[second][0]) == 0, second).otherwise(rest)
 
-    levels = counts.withColumn("quarter", quarter).groupingSets(
+    levels = monthly.withColumn("quarter", quarter(month)).groupingSets(
         [member + period for member in members.values() for period in periods.values()], *keys
     ).agg(
         level(members).alias("member_level"), level(periods).alias("period_level"),
-        *[F.sum(c).alias(c) for c in measures], F.count_distinct("patient_key").alias("unique_patients"),
+        *[F.sum(c).alias(c) for c in (*measures, *patients)],
     )
+    own = F.concat_ws("_", "member_level", "period_level")
+    unique_patients = F.coalesce(*[F.when(own == c, F.col(c)) for c in patients])
     return levels.select(
         "member_level", F.coalesce("provider_key", "specialty_key").alias("member_key"),
         "period_level", F.coalesce("year_month", "quarter").alias("period"), *measures,
-        percent(F.col("completed_count"), F.col("total_appointments")).alias("completion_rate"), "unique_patients",
+        percent(F.col("completed_count"), F.col("total_appointments")).alias("completion_rate"),
+        unique_patients.alias("unique_patients"),
     )

@@ -95,6 +95,31 @@ def test_every_level_equals_its_own_query(spark):
     assert cube.where(F.col("completion_rate") != rate).count() == 0
 
 
+def test_missing_keys_have_levels_but_missing_patients_do_not_count(spark):
+    rows = [
+        (1, None, "2025-01", 7), (1, None, "2025-02", 7), (1, 4, "2025-02", None), (None, 4, "2025-02", None),
+        (None, 4, "2025-04", 8), (None, 4, "2025-04", 8), (2, 4, None, 7), (2, 4, "2025-04", 7),
+    ]
+    facts = spark.createDataFrame(rows, "provider_key long, specialty_key long, year_month string, patient_key long")
+    cube = appointment_cube(facts.withColumns({c: F.lit("N") for c in ("is_completed", "is_noshow", "is_cancelled")}))
+    groups = defaultdict(list)
+    for provider, specialty, month, patient in rows:
+        quarter = month and f"2025-Q{(int(month[5:]) + 2) // 3}"
+        for member in (("provider", provider), ("specialty", specialty), ("clinic", None)):
+            for period in (("month", month), ("quarter", quarter), ("all", None)):
+                groups[member + period].append(patient)
+    want = [(*key, len(found), len({*found} - {None})) for key, found in groups.items()]
+    got = cube.select("member_level", "member_key", "period_level", "period", "total_appointments", "unique_patients")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_patients_are_not_repeated_for_every_level(spark):
+    facts = spark.createDataFrame([(1, 2, "2025-01", 3, "Y", "N", "N")], "provider_key long, specialty_key long, year_month string, patient_key long, is_completed string, is_noshow string, is_cancelled string")
+    plan = appointment_cube(facts)._jdf.queryExecution().executedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand [" in line]
+    assert repeated and not any("patient_key#" in line for line in repeated)
+
+
 def test_supporting_tables_are_audited(spark):
     day, stamp = dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, 8, 30)
     made = {
