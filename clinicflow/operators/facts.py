@@ -153,12 +153,13 @@ def fact_visits(
         v = v.join(existing.select("visit_id"), "visit_id", "left_anti")
     diagnosed = visit_diagnoses.select("visit_id").distinct().withColumn("_diag", F.lit(True))
     joined = (
+        # Both joins by patient come first: large tables are then moved once for both, before they get wider.
         v.join(current_keys(dim_patient, "patient_id", "patient_key"), "patient_id")
+        .join(plan_keys(patient_insurance, dim_insurance), "patient_id", "left")
         .join(current_keys(dim_provider, "provider_id", "provider_key"), "provider_id")
         .join(providers.select("provider_id", F.col("specialty_id").alias("specialty_key")), "provider_id")
         .join(visit_line_totals(visit_services, services), "visit_id", "left")
         .join(diagnosed, "visit_id", "left")
-        .join(plan_keys(patient_insurance, dim_insurance), "patient_id", "left")
     )
     return joined.select(
         F.col("visit_id").alias("visit_key"),

@@ -153,3 +153,25 @@ def test_star_tables_are_built_on_first_use(spark, small):
     star = build_star(q.sources(spark, small), "2026-03-01")
     kpi.appointment_volume(star, "2025-12").collect()
     assert "fact_appointments" in vars(star) and "fact_bills_monthly" not in vars(star)
+
+
+def test_rows_in_order_of_months_are_written_from_where_they_lie(spark, tmp_path):
+    rows = spark.range(1, 101).selectExpr("id AS bill_key", "IF(id <= 50, '2025-01', '2025-02') AS year_month")
+    store = TableStore(spark, str(tmp_path))
+    stored = store.write_by_month("fact_bills_monthly", rows.repartitionByRange(4, "bill_key"))
+    files = stored.groupBy(F.input_file_name()).agg(F.min("bill_key").alias("first"), F.max("bill_key").alias("last"), F.count("*").alias("n"))
+    found = sorted((r["first"], r["last"], r["n"]) for r in files.collect())
+    # Each of the 4 tasks wrote its own keys, once for each month it holds.
+    assert 4 <= len(found) <= 5 and all(last - first + 1 == n for first, last, n in found)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_visits_are_moved_once_for_patients_and_their_plans(spark, small):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = build_star(q.sources(spark, small), "2026-03-01").fact_visits._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # Visits, patients, policies and the plans found for them.
+    assert plan.count("Exchange hashpartitioning(patient_id#") == 4
